@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waymark.functions.sql_text import ident
 from waymark.schema import HASH_INPUTS
 
 
@@ -16,4 +17,4 @@ def address_fingerprint(columns=HASH_INPUTS) -> Column:
     sensitive to case and inner spaces. With no separator, '1' + '23rd St' and
     '12' + '3rd St' collide; existing ledgers depend on this, so it is kept.
     """
-    return F.md5(F.concat_ws("", *[F.col(c).cast("string") for c in columns]))
+    return F.expr("md5(concat_ws('', " + ", ".join(f"CAST({ident(c)} AS STRING)" for c in columns) + "))")

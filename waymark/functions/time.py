@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.functions.sql_text import ident, text
+
 # ISO date and time with 'T' or a space, optional fraction and an optional 'Z'.
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
@@ -17,25 +19,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_utc_text(text: Column) -> Column:
-    return F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+def try_parse_utc_sql(sql: str) -> str:
+    """SQL text of :func:`try_parse_utc` applied to the SQL expression ``sql``."""
+    utc_text = f"CASE WHEN endswith({sql}, 'Z') THEN {sql} ELSE concat({sql}, 'Z') END"
+    return f"CASE WHEN {sql} RLIKE {text(ISO_UTC_PATTERN)} THEN try_cast({utc_text} AS TIMESTAMP) END"
+
+
+def parse_utc_sql(sql: str) -> str:
+    """SQL text of :func:`parse_utc` applied to the SQL expression ``sql``."""
+    parsed = try_parse_utc_sql(sql)
+    failure = f"raise_error(concat('unreadable profile update time: ', {sql}))"
+    return (
+        f"CAST(CASE WHEN {sql} IS NULL THEN NULL WHEN ({parsed}) IS NOT NULL THEN ({parsed}) "
+        f"ELSE {failure} END AS TIMESTAMP)"
+    )
 
 
 def try_parse_utc(c) -> Column:
     """Read ISO text as a UTC instant; NULL when the text is NULL or not such a timestamp."""
-    text = _col(c)
-    return F.when(text.rlike(ISO_UTC_PATTERN), _as_utc_text(text).try_cast("timestamp"))
+    if isinstance(c, str):
+        return F.expr(try_parse_utc_sql(ident(c)))
+    utc_text = F.when(c.endswith("Z"), c).otherwise(F.concat(c, F.lit("Z")))
+    return F.when(c.rlike(ISO_UTC_PATTERN), utc_text.try_cast("timestamp"))
 
 
-def parse_utc(c) -> Column:
+def parse_utc(c: str) -> Column:
     """Read ISO text as a UTC instant. NULL stays NULL; any other unreadable text fails the job."""
-    text = _col(c)
-    parsed = try_parse_utc(text)
-    return (
-        F.when(text.isNull(), F.lit(None).cast("timestamp"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit("unreadable profile update time: "), text)).cast("timestamp"))
-    )
+    return F.expr(parse_utc_sql(ident(c)))
 
 
 def utc_wall_clock(c) -> Column:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark import slots as SL
 from waymark.functions.ids import connect_id_text
+from waymark.functions.sql_text import ident, text
 from waymark.functions.text import any_filled
 from waymark.functions.time import parse_utc, run_timestamp
 from waymark.operators.eligibility import eligible_rows
@@ -27,30 +28,33 @@ _ENTRY_ARRAY_TYPE = (
 )
 
 
-def _entry(kind: SL.ProfileKind, source, order: Column, updated: Column) -> Column:
-    """One candidate address: update text, question id, nickname, position and 5 values."""
-    return F.struct(
-        updated.cast("string").alias("_updated_text"),
-        F.lit(kind.question).alias("address_src_question_cid"),
-        F.lit(kind.nickname).alias("address_nickname"),
-        order.cast("bigint").alias("historical_order"),
-        *[source(c).cast("string").alias(name) for name, c in zip(PROFILE_FIELDS, kind.columns)],
-    )
+def _entry_sql(kind: SL.ProfileKind, source: str, order: str, updated: str) -> str:
+    """One candidate address: update text, question id, nickname, position and 5 values.
 
+    ``source`` prefixes the five column names: '' for the top level, 'e.' for an
+    element of the history array.
+    """
+    fields = [
+        f"'_updated_text', CAST({updated} AS STRING)",
+        f"'address_src_question_cid', {text(kind.question)}",
+        f"'address_nickname', {text(kind.nickname)}",
+        f"'historical_order', CAST({order} AS BIGINT)",
+        *[f"'{name}', CAST({source}{ident(c)} AS STRING)" for name, c in zip(PROFILE_FIELDS, kind.columns)],
+    ]
+    return "named_struct(" + ", ".join(fields) + ")"
 
-def _current_entries(kinds) -> list[Column]:
-    return [_entry(k, F.col, F.lit(0), F.lit(None)) for k in kinds]
 
+def _current_entries_sql(kinds) -> str:
+    return "array(" + ", ".join(_entry_sql(k, "", "0", "NULL") for k in kinds) + ")"
 
-def _history_entries(kinds) -> Column:
-    def per_element(element, index):
-        return F.array(*[
-            _entry(k, lambda c: element[c], index + 1, element[SL.HISTORY_TIME_FIELD]) for k in kinds
-        ])
 
-    nested = F.transform(F.col(SL.HISTORY_COLUMN), per_element)
+def _history_entries_sql(kinds) -> str:
+    per_element = "array(" + ", ".join(
+        _entry_sql(k, "e.", "i + 1", f"e.{ident(SL.HISTORY_TIME_FIELD)}") for k in kinds
+    ) + ")"
+    nested = f"flatten(transform({ident(SL.HISTORY_COLUMN)}, (e, i) -> {per_element}))"
     # A NULL history must not null out the current addresses it is concatenated with.
-    return F.coalesce(F.flatten(nested), F.array().cast(_ENTRY_ARRAY_TYPE))
+    return f"coalesce({nested}, CAST(array() AS {_ENTRY_ARRAY_TYPE}))"
 
 
 def profile_rows(
@@ -70,11 +74,11 @@ def profile_rows(
     rows = eligible_rows(participants)
     parts = []
     if current:
-        parts.append(F.array(*_current_entries(kinds)))
+        parts.append(_current_entries_sql(kinds))
     if history:
-        parts.append(_history_entries(kinds))
-    entries = parts[0] if len(parts) == 1 else F.concat(*parts)
-    exploded = rows.select("Connect_ID", F.inline(entries)).where(any_filled(PROFILE_FIELDS))
+        parts.append(_history_entries_sql(kinds))
+    entries = parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
+    exploded = rows.select("Connect_ID", F.expr(f"inline({entries})")).where(any_filled(PROFILE_FIELDS))
     return exploded.select(
         "Connect_ID",
         parse_utc("_updated_text").alias("ts_user_profile_updated"),

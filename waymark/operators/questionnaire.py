@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waymark import slots as SL
 from waymark.functions.ids import connect_id_text
+from waymark.functions.sql_text import ident, text
 from waymark.functions.text import any_filled
 from waymark.functions.time import run_timestamp
 from waymark.operators.eligibility import questionnaire_eligible_counts
@@ -27,27 +28,31 @@ CHOSEN_FIELDS = (
 )
 
 
-def _slot_struct(slot: SL.QuestionnaireSlot):
+def _slot_struct_sql(slot: SL.QuestionnaireSlot) -> str:
     values = zip(
         PRIMARY_FIELDS + BACKUP_FIELDS + CROSS_FIELDS,
         slot.primary_columns + slot.backup_columns + slot.cross_columns,
     )
-    return F.struct(
-        F.lit(slot.question).alias("address_src_question_cid"),
-        F.lit(slot.nickname).alias("address_nickname"),
-        *[F.col(column).cast("string").alias(name) for name, column in values],
-    )
+    fields = [
+        f"'address_src_question_cid', {text(slot.question)}",
+        f"'address_nickname', {text(slot.nickname)}",
+        *[f"'{name}', CAST({ident(column)} AS STRING)" for name, column in values],
+    ]
+    return "named_struct(" + ", ".join(fields) + ")"
 
 
 def unpivot_questionnaire(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:
     """Exactly one row per response and slot, raw values, nothing filtered.
 
     One ``inline`` generator over an array of per-slot structs keeps this a single
-    scan of the wide table with no shuffle, however many slots there are.
+    scan of the wide table with no shuffle, however many slots there are. The
+    generator is handed to Spark as one expression: building hundreds of column
+    objects one by one from Python costs seconds of driver time per query.
     """
+    generator = "inline(array(" + ", ".join(_slot_struct_sql(s) for s in slots) + "))"
     return questionnaire.select(
         connect_id_text(questionnaire).alias("Connect_ID"),
-        F.inline(F.array(*[_slot_struct(s) for s in slots])),
+        F.expr(generator),
     )
 
 
