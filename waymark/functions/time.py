@@ -81,8 +81,14 @@ def as_utc(value: dt.datetime) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
-def run_timestamp(as_of: dt.datetime) -> Column:
-    """The run's single instant as a literal, so every row of a run carries the same time."""
+def run_timestamp(as_of) -> Column:
+    """The run's single instant as a literal, so every row of a run carries the same time.
+
+    A Column is passed through, for example ``current_timestamp()`` in a stream,
+    where it is the micro-batch's time, fixed and recorded for each batch.
+    """
+    if isinstance(as_of, Column):
+        return as_of.cast("timestamp")
     return F.lit(as_utc(as_of)).cast("timestamp")
 
 

@@ -12,7 +12,7 @@ from waymark.functions.ids import connect_id_text
 from waymark.functions.sql_text import ident, text
 from waymark.functions.text import any_filled
 from waymark.functions.time import run_timestamp
-from waymark.operators.eligibility import questionnaire_eligible_counts
+from waymark.operators.eligibility import questionnaire_eligible, questionnaire_eligible_counts
 
 PRIMARY_FIELDS = ("street_num", "street_name", "apartment_num", "city", "state", "zip_code", "country")
 BACKUP_FIELDS = ("backup_city", "backup_state", "backup_zip_code", "backup_country")
@@ -81,6 +81,10 @@ def any_field_nonempty(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -
 
 
 def _pair_with_participants(rows: DataFrame, participants: DataFrame) -> DataFrame:
+    if rows.isStreaming or participants.isStreaming:
+        # Streams cannot join an aggregate; pair with each eligible row directly.
+        eligible = questionnaire_eligible(participants).select("Connect_ID")
+        return rows.join(eligible, "Connect_ID", "inner")
     counts = questionnaire_eligible_counts(participants)
     paired = rows.join(counts, "Connect_ID", "inner")
     # A person on n eligible participants rows gets each slot row n times.
@@ -100,7 +104,7 @@ def join_eligible(questionnaire: DataFrame, participants: DataFrame, slots=SL.QU
 
 
 def questionnaire_addresses(
-    questionnaire: DataFrame, participants: DataFrame, as_of: dt.datetime, slots=SL.QUESTIONNAIRE_SLOTS
+    questionnaire: DataFrame, participants: DataFrame, as_of, slots=SL.QUESTIONNAIRE_SLOTS
 ) -> DataFrame:
     """Canonical raw address rows from the questionnaire of eligible, complete participants.
 

@@ -46,6 +46,8 @@ from waymark.sources import csv_export as CSV
 from waymark.sources import inputs as IN
 from waymark.sources.ledger import LedgerStore
 from waymark.sources.workspace import new_workspace
+from waymark.streaming import ledger_summary as SUMMARY
+from waymark.streaming import new_addresses as STREAM
 
 AS_OF_KEY = "waymark.as_of"
 DELIVERY_KEY = "waymark.delivery_id"
@@ -444,3 +446,38 @@ def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_id_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.delivery_id_check(IN.read_metadata(spark, tables_dir))
+
+
+# -- streams --------------------------------------------------------------------------
+def _stream_source(tables_dir: str, name: str) -> str:
+    # A file stream reads a folder or a pattern; the pattern also matches a single file.
+    return IN.table_path(tables_dir, name) + "*"
+
+
+def stream_new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw inputs to the end, delivering as they arrive; returns the delivered rows."""
+    store, workspace = _store(spark, tables_dir, tables=(S.METADATA_TABLE,))
+    output = os.path.join(workspace, "stream_output")
+    query = STREAM.start_new_address_stream(
+        spark,
+        _stream_source(tables_dir, S.PARTICIPANTS),
+        _stream_source(tables_dir, S.QUESTIONNAIRE),
+        store,
+        TM.delivery_id_of(run_as_of(spark)),
+        checkpoint=os.path.join(workspace, "stream_checkpoint"),
+        output=output,
+        snapshot_table=store.name("delivered_snapshot"),
+    )
+    query.awaitTermination()
+    return STREAM.streamed_rows(spark, output)
+
+
+def stream_ledger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the history ledger to the end; returns the running counts."""
+    workspace = new_workspace(spark, "summary-stream")
+    output = os.path.join(workspace, "partials")
+    query = SUMMARY.start_ledger_summary_stream(
+        spark, _stream_source(tables_dir, S.HISTORY_TABLE), os.path.join(workspace, "checkpoint"), output
+    )
+    query.awaitTermination()
+    return SUMMARY.ledger_summary(spark, output)
