@@ -50,7 +50,7 @@ def parse_utc(c: str) -> Column:
 
 def utc_wall_clock(c) -> Column:
     """A zone-free timestamp holding the UTC wall-clock reading of an instant."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
 
 
