@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import decimal
 import math
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
