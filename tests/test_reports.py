@@ -119,3 +119,43 @@ def test_approximate_reports_stay_within_their_bounds(history, pdf):
         ranks = [i + 1 for i, c in enumerate(counts) if c == r.address_count]
         assert ranks, r
         assert min(abs(k - r.quantile * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_address_format_report(history, pdf):
+    import re
+
+    def zip_class(v):
+        if v is None:
+            return "missing"
+        for name, pattern in R.ZIP_FORMATS:
+            if re.search(pattern, v):
+                return name
+        return "other"
+
+    def state_class(v):
+        if v is None:
+            return "missing"
+        if re.fullmatch("[A-Z]{2}", v):
+            return "two_letter_upper"
+        if re.fullmatch("[a-zA-Z]{2}", v):
+            return "two_letter_lower"
+        return "other"
+
+    expected = []
+    for delivery, rows in pdf.groupby("delivery_id"):
+        for field, classify in (("zip_code", zip_class), ("state", state_class)):
+            counts = rows[field].map(lambda v: classify(None if pd.isna(v) else v)).value_counts()
+            expected += [dict(delivery_id=delivery, field=field, format=k, count=v, percentage=v * 100 / len(rows))
+                         for k, v in counts.items()]
+    assert_same_rows(R.address_format_report(history), expected)
+
+
+def test_delivery_lag(history, pdf):
+    rows = pdf[pdf.ts_user_profile_updated.notna()]
+    got = {r.delivery_id: r for r in R.delivery_lag(history).collect()}
+    for delivery, g in rows.groupby("delivery_id"):
+        lags = sorted(((g.delivery_date - g.ts_user_profile_updated).dt.total_seconds() / 86400).tolist())
+        r = got[delivery]
+        assert r.rows == len(lags)
+        assert abs(r.max_days - lags[-1]) < 1e-6
+        assert r.median_days in [pytest.approx(x) for x in lags]

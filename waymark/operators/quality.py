@@ -43,19 +43,24 @@ def orphan_responses(questionnaire: DataFrame, participants: DataFrame) -> DataF
 def repeated_participants(participants: DataFrame) -> DataFrame:
     """Ids on two or more participants rows; ``identical`` when all their rows are equal.
 
-    Equal rows are first collapsed map-side, so a person repeated many times costs
-    one counted row per distinct variant, never a group held in one task.
+    Repeated ids are found first with a narrow count of ids, so only their rows,
+    not every wide row with its history, are compared in full. Equal rows are then
+    collapsed map-side, so a person repeated many times costs one counted row per
+    distinct variant, never a group held in one task.
     """
     keyed = participants.withColumn("Connect_ID", connect_id_text(participants)).where(
         F.col("Connect_ID").isNotNull()
     )
-    variants = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = variants.groupBy("Connect_ID").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("_variants"),
+    repeated = (
+        keyed.groupBy("Connect_ID").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
     )
-    return per_id.where(F.col("rows") >= 2).select(
-        "Connect_ID", "rows", (F.col("_variants") == 1).alias("identical")
+    candidates = keyed.join(repeated.select("Connect_ID"), "Connect_ID", "left_semi")
+    variants = (
+        candidates.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("Connect_ID").agg(F.count(F.lit(1)).alias("_variants"))
+    )
+    return repeated.join(variants, "Connect_ID", "inner").select(
+        "Connect_ID", F.col("rows").cast("bigint").alias("rows"), (F.col("_variants") == 1).alias("identical")
     )
 
 

@@ -219,3 +219,60 @@ def approx_address_count_quantiles(
     return estimates.select(F.inline(pairs)).select(
         F.col("quantile").cast("double"), F.col("address_count").cast("bigint")
     )
+
+
+# Formats a geocoder accepts or rejects, checked in this order; the first match wins.
+ZIP_FORMATS = (
+    ("five_digit", r"^[0-9]{5}$"),
+    ("zip_plus_four", r"^[0-9]{5}-[0-9]{4}$"),
+    ("four_digit", r"^[0-9]{4}$"),
+)
+STATE_FORMATS = (
+    ("two_letter_upper", r"^[A-Z]{2}$"),
+    ("two_letter_lower", r"^[a-zA-Z]{2}$"),
+)
+
+
+def _format_class(column: str, formats) -> Column:
+    value = F.col(column)
+    result = F.when(value.isNull(), F.lit("missing"))
+    for name, pattern in formats:
+        result = result.when(value.rlike(pattern), F.lit(name))
+    return result.otherwise(F.lit("other"))
+
+
+def address_format_report(history: DataFrame) -> DataFrame:
+    """Per delivery, how delivered zip codes and states are written, with shares of rows.
+
+    Zip codes are five digits, ZIP+4, four digits (a lost leading zero), missing or
+    other; states are two upper-case letters, two letters in another case, missing
+    or other. Rows the geocoder is likely to reject show up before they are sent.
+    """
+    classes = history.select(
+        "delivery_id",
+        F.inline(F.array(
+            F.struct(F.lit("zip_code").alias("field"), _format_class("zip_code", ZIP_FORMATS).alias("format")),
+            F.struct(F.lit("state").alias("field"), _format_class("state", STATE_FORMATS).alias("format")),
+        )),
+    )
+    counts = classes.groupBy("delivery_id", "field", "format").agg(F.count(F.lit(1)).alias("count"))
+    share = F.col("count") * F.lit(100.0) / F.sum("count").over(Window.partitionBy("delivery_id", "field"))
+    return counts.select("delivery_id", "field", "format", "count", share.alias("percentage"))
+
+
+def delivery_lag(history: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per delivery, how long profile history addresses waited: delivery time minus update time.
+
+    Only rows with an update time count. The median and 90th percentile are in days,
+    estimated with a mergeable quantile summary; the maximum is exact.
+    """
+    lag_days = (F.unix_micros("delivery_date") - F.unix_micros("ts_user_profile_updated")) / F.lit(86400e6)
+    rows = history.where(F.col("ts_user_profile_updated").isNotNull()).select("delivery_id", lag_days.alias("lag"))
+    agg = rows.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("lag", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("lag").alias("max_days"),
+    )
+    return agg.select(
+        "delivery_id", "rows", F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"), "max_days"
+    )

@@ -383,6 +383,16 @@ def order_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.summary_distribution(IN.read_history(spark, tables_dir))
 
 
+def address_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How delivered zip codes and states are written, per delivery."""
+    return RP.address_format_report(IN.read_history(spark, tables_dir))
+
+
+def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a profile update to its delivery, per delivery."""
+    return RP.delivery_lag(IN.read_history(spark, tables_dir))
+
+
 def per_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.per_delivery_summary(IN.read_history(spark, tables_dir))
 
