@@ -7,7 +7,7 @@ import os
 
 import brute
 import pytest
-from builders import (address, element, golden_participants, golden_questionnaire, participants_df,
+from builders import (element, golden_participants, golden_questionnaire, participants_df,
                       questionnaire_df, slot)
 from compare import assert_same_rows
 
