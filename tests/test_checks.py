@@ -208,3 +208,34 @@ def test_fingerprint_matches_hashlib(spark):
                         questionnaire_df(spark, golden_questionnaire()), AS_OF)
     hashes = {r.address_hash for r in view.collect()}
     assert hashlib.md5(text.encode()).hexdigest() in hashes
+
+
+def test_address_changes(spark, tables):
+    columns = ("d_207908218", "d_224392018", "d_451993790", "d_187799450", "d_449168732")
+    expected = []
+    for p in brute.rows(f"{tables}/participants.parquet"):
+        if not brute.eligible(p):
+            continue
+        current = tuple(brute.clean(p[c]) for c in columns)
+        elements = [tuple(brute.clean(e[c]) for c in columns) for e in (p["d_569151507"] or [])]
+        history = [a for a in elements if any(v is not None for v in a)]
+        every = [a for a in [current] + history if any(v is not None for v in a)]
+        changes = sum(1 for a, b in zip(history, history[1:]) if a != b)
+        expected.append({"Connect_ID": str(p["Connect_ID"]), "history_elements": len(p["d_569151507"] or []),
+                         "distinct_addresses": len(set(every)), "changes": changes})
+    assert_same_rows(Q.address_changes(IN.read_participants(spark, tables)), expected)
+
+
+def test_delivery_reach(spark, tables):
+    meta = brute.rows(f"{tables}/address_delivery_metadata.parquet", ["Connect_ID", "delivery_id"])
+    first = {}
+    for r in meta:
+        first[r["Connect_ID"]] = min(first.get(r["Connect_ID"], r["delivery_id"]), r["delivery_id"])
+    pairs = {(r["Connect_ID"], r["delivery_id"]) for r in meta}
+    out = collections.defaultdict(lambda: [0, 0, 0])
+    for person, delivery in pairs:
+        o = out[delivery]
+        o[0] += 1
+        o[1 if first[person] == delivery else 2] += 1
+    expected = [dict(delivery_id=k, people=v[0], first_time=v[1], returning=v[2]) for k, v in out.items()]
+    assert_same_rows(Q.delivery_reach(IN.read_metadata(spark, tables)), expected)

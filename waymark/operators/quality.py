@@ -15,7 +15,9 @@ from waymark import slots as SL
 from waymark.functions.fingerprint import address_fingerprint
 from waymark.functions.ids import connect_id_text
 from waymark.functions.time import delivery_id_for, try_parse_utc, utc_date_text
-from waymark.operators.eligibility import eligible_ids
+from waymark.operators.eligibility import eligible_ids, eligible_rows
+from waymark.functions.sql_text import ident
+from waymark.functions.text import blank_to_null_sql
 from waymark.schema import HASH_INPUTS, METADATA_COLUMNS
 from waymark.operators.reports import percent_of_total
 
@@ -249,3 +251,53 @@ def delivery_id_check(metadata: DataFrame) -> DataFrame:
 def run_time_check(view: DataFrame) -> DataFrame:
     """Distinct run times stamped on the view rows, with their row counts."""
     return view.groupBy("ts_address_delivered").agg(F.count(F.lit(1)).alias("n"))
+
+
+def address_changes(participants: DataFrame, kind: SL.ProfileKind = SL.PROFILE_KINDS[0]) -> DataFrame:
+    """Per eligible participants row, how its profile address of one kind changed over time.
+
+    ``history_elements`` counts the history array; ``distinct_addresses`` counts the
+    distinct cleaned addresses among the current one and every element's;
+    ``changes`` counts consecutive history elements, both with an address, whose
+    cleaned text differs. Everything is computed inside the row's own arrays, so it
+    needs no shuffle. Repeated participants rows repeat their rows.
+    """
+    fields = ", ".join(blank_to_null_sql(f"x.{ident(c)}") for c in kind.columns)
+    current = "struct(" + ", ".join(blank_to_null_sql(ident(c)) for c in kind.columns) + ")"
+    history = f"transform(coalesce({ident(SL.HISTORY_COLUMN)}, array()), x -> struct({fields}))"
+    filled = "a -> coalesce(" + ", ".join(f"a.col{i + 1}" for i in range(len(kind.columns))) + ") IS NOT NULL"
+    pairs = "greatest(size(_addresses) - 1, 0)"
+    changes = (
+        f"size(filter(zip_with(slice(_addresses, 2, {pairs}), slice(_addresses, 1, {pairs}), "
+        f"(later, earlier) -> NOT (later <=> earlier)), changed -> changed))"
+    )
+    rows = eligible_rows(participants).select(
+        "Connect_ID",
+        F.coalesce(F.size(SL.HISTORY_COLUMN), F.lit(0)).cast("bigint").alias("history_elements"),
+        F.expr(current).alias("_current"),
+        F.expr(f"filter({history}, {filled})").alias("_addresses"),
+    )
+    return rows.select(
+        "Connect_ID",
+        "history_elements",
+        F.expr(f"size(array_distinct(filter(concat(array(_current), _addresses), {filled})))")
+        .cast("bigint").alias("distinct_addresses"),
+        F.expr(changes).cast("bigint").alias("changes"),
+    )
+
+
+def delivery_reach(metadata: DataFrame) -> DataFrame:
+    """Per delivery, people delivered for the first time and people with an earlier delivery.
+
+    A person's first delivery is their smallest delivery id (ids carry the date as
+    yyyyMMdd, so text order is time order). Person and delivery pairs are made
+    distinct map-side first, so a person recorded many times is one row per delivery.
+    """
+    pairs = metadata.select("Connect_ID", "delivery_id").distinct()
+    first = pairs.groupBy("Connect_ID").agg(F.min("delivery_id").alias("_first"))
+    marked = pairs.join(first, "Connect_ID")
+    return marked.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count(F.when(F.col("delivery_id") == F.col("_first"), 1)).alias("first_time"),
+        F.count(F.when(F.col("delivery_id") != F.col("_first"), 1)).alias("returning"),
+    )

@@ -454,6 +454,16 @@ def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.fingerprint_collisions(_view(spark, tables_dir))
 
 
+def address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each eligible person's physical profile address changed across their history."""
+    return QA.address_changes(IN.read_participants(spark, tables_dir))
+
+
+def delivery_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, people delivered for the first time and returning people."""
+    return QA.delivery_reach(IN.read_metadata(spark, tables_dir))
+
+
 def delivery_id_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.delivery_id_check(IN.read_metadata(spark, tables_dir))
 
