@@ -10,6 +10,7 @@ from waymark.functions.ids import connect_id_text
 from waymark.functions.sql_text import ident, text
 from waymark.functions.text import any_filled
 from waymark.functions.time import run_timestamp
+from waymark.operators.replicate import chunk_counts, replicate
 from waymark.operators.eligibility import questionnaire_eligible, questionnaire_eligible_counts
 
 PRIMARY_FIELDS = ("street_num", "street_name", "apartment_num", "city", "state", "zip_code", "country")
@@ -83,11 +84,11 @@ def _pair_with_participants(rows: DataFrame, participants: DataFrame) -> DataFra
         # Streams cannot join an aggregate; pair with each eligible row directly.
         eligible = questionnaire_eligible(participants).select("Connect_ID")
         return rows.join(eligible, "Connect_ID", "inner")
-    counts = questionnaire_eligible_counts(participants)
+    # A person on n eligible participants rows gets each slot row n times. Large n
+    # are split into chunks on the counted side, so their copies spread over tasks.
+    counts = chunk_counts(questionnaire_eligible_counts(participants), "participant_rows")
     paired = rows.join(counts, "Connect_ID", "inner")
-    # A person on n eligible participants rows gets each slot row n times.
-    return paired.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("participant_rows").cast("int")))) \
-        .drop("_copy", "participant_rows")
+    return replicate(paired, "participant_rows", spread=False)
 
 
 def join_eligible(questionnaire: DataFrame, participants: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:
