@@ -2,8 +2,9 @@
 
 A participants row carries three current addresses at the top level and a history
 array whose elements repeat the same columns with an update time. Every extract
-here is a generator over the row itself, so it needs no shuffle: the current and
-historical addresses of all three kinds come out of one ``inline`` call per row.
+here is a generator over the row itself, so it needs no shuffle: the current
+addresses of all three kinds come out of one ``inline`` call per row, and the
+historical ones out of ``posexplode`` followed by one ``inline`` per element.
 """
 
 from __future__ import annotations
@@ -22,17 +23,13 @@ from waymark.operators.eligibility import eligible_rows
 from waymark.schema import RAW_ADDRESS_COLUMNS
 
 PROFILE_FIELDS = ("address_line_1", "address_line_2", "city", "state", "zip_code")
-_ENTRY_ARRAY_TYPE = (
-    "array<struct<_updated_text:string,address_src_question_cid:string,address_nickname:string,"
-    "historical_order:bigint," + ",".join(f"{f}:string" for f in PROFILE_FIELDS) + ">>"
-)
 
 
 def _entry_sql(kind: SL.ProfileKind, source: str, order: str, updated: str) -> str:
     """One candidate address: update text, question id, nickname, position and 5 values.
 
-    ``source`` prefixes the five column names: '' for the top level, 'e.' for an
-    element of the history array.
+    ``source`` prefixes the five column names: '' for the top level, '_element.' for
+    an element of the history array.
     """
     fields = [
         f"'_updated_text', CAST({updated} AS STRING)",
@@ -48,40 +45,16 @@ def _current_entries_sql(kinds) -> str:
     return "array(" + ", ".join(_entry_sql(k, "", "0", "NULL") for k in kinds) + ")"
 
 
-def _history_entries_sql(kinds) -> str:
-    per_element = "array(" + ", ".join(
-        _entry_sql(k, "e.", "i + 1", f"e.{ident(SL.HISTORY_TIME_FIELD)}") for k in kinds
+def _element_entries_sql(kinds) -> str:
+    return "array(" + ", ".join(
+        _entry_sql(k, "_element.", "_position + 1", f"_element.{ident(SL.HISTORY_TIME_FIELD)}") for k in kinds
     ) + ")"
-    nested = f"flatten(transform({ident(SL.HISTORY_COLUMN)}, (e, i) -> {per_element}))"
-    # A NULL history must not null out the current addresses it is concatenated with.
-    return f"coalesce({nested}, CAST(array() AS {_ENTRY_ARRAY_TYPE}))"
 
 
-def profile_rows(
-    participants: DataFrame,
-    as_of: dt.datetime,
-    kinds=SL.PROFILE_KINDS,
-    current: bool = True,
-    history: bool = True,
-) -> DataFrame:
-    """Canonical raw address rows from eligible participants' profiles.
-
-    Keeps addresses with a raw field neither NULL nor ''. ``historical_order`` is 0
-    for a current address and the 1-based array position for a history element,
-    counted over all elements before any filtering, so it can have gaps. The update
-    time is read as a UTC instant after filtering; unreadable text fails the job.
-    """
-    rows = eligible_rows(participants)
-    parts = []
-    if current:
-        parts.append(_current_entries_sql(kinds))
-    if history:
-        parts.append(_history_entries_sql(kinds))
-    entries = parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
-    exploded = rows.select("Connect_ID", F.expr(f"inline({entries})")).where(any_filled(PROFILE_FIELDS))
-    return exploded.select(
+def _canonical(candidates: DataFrame, as_of, updated) -> DataFrame:
+    return candidates.where(any_filled(PROFILE_FIELDS)).select(
         "Connect_ID",
-        parse_utc("_updated_text").alias("ts_user_profile_updated"),
+        updated.alias("ts_user_profile_updated"),
         run_timestamp(as_of).alias("ts_address_delivered"),
         "address_src_question_cid",
         "address_nickname",
@@ -101,6 +74,36 @@ def profile_rows(
     ).select(*RAW_ADDRESS_COLUMNS)
 
 
+def profile_rows(
+    participants: DataFrame,
+    as_of,
+    kinds=SL.PROFILE_KINDS,
+    current: bool = True,
+    history: bool = True,
+) -> DataFrame:
+    """Canonical raw address rows from eligible participants' profiles.
+
+    Keeps addresses with a raw field neither NULL nor ''. ``historical_order`` is 0
+    for a current address and the 1-based array position for a history element,
+    counted over all elements before any filtering, so it can have gaps. The update
+    time is read as a UTC instant after filtering; unreadable text fails the job.
+
+    Current and historical addresses are two branches, each one generator that
+    Spark compiles; each branch reads only its own columns (top-level addresses,
+    or the history array), so together they read the table about once.
+    """
+    rows = eligible_rows(participants)
+    parts = []
+    if current:
+        entries = rows.select("Connect_ID", F.expr(f"inline({_current_entries_sql(kinds)})"))
+        parts.append(_canonical(entries, as_of, F.lit(None).cast("timestamp")))
+    if history:
+        elements = rows.select("Connect_ID", F.posexplode(SL.HISTORY_COLUMN).alias("_position", "_element"))
+        entries = elements.select("Connect_ID", F.expr(f"inline({_element_entries_sql(kinds)})"))
+        parts.append(_canonical(entries, as_of, parse_utc("_updated_text")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def _kind(nickname: str) -> tuple[SL.ProfileKind, ...]:
     return tuple(k for k in SL.PROFILE_KINDS if k.nickname == nickname)
 

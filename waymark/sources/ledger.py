@@ -39,6 +39,16 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """Rows grouped by delivery before a partitioned write.
+
+    Each task then writes few partition folders instead of every task writing to
+    every delivery; adaptive execution splits a delivery too large for one task and
+    merges small ones, so a hot delivery does not end up in a single writer.
+    """
+    return rows.hint("rebalance", "delivery_id")
+
+
 def logical_order(df: DataFrame, documented) -> DataFrame:
     """Documented columns first, in documented order, then any others as stored."""
     present = set(df.columns)
@@ -129,7 +139,7 @@ class LedgerStore:
     def _append(self, table: str, rows: DataFrame) -> None:
         qualified = self.name(table)
         stored = self.spark.table(qualified).columns
-        rows.select(*stored).write.insertInto(qualified)
+        rebalanced(rows.select(*stored)).write.insertInto(qualified)
 
     def replace_current(self, rows: DataFrame) -> DataFrame:
         """Replace the current delivery with ``rows`` (emptying it when there are none).
