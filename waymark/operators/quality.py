@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waymark import slots as SL
 from waymark.functions.fingerprint import address_fingerprint
 from waymark.functions.ids import connect_id_text
-from waymark.functions.time import delivery_id_for, try_parse_utc, utc_date_text
+from waymark.functions.time import delivery_id_for, try_parse_utc, try_parse_utc_sql, utc_date_text
 from waymark.operators.eligibility import eligible_ids, eligible_rows
 from waymark.functions.sql_text import ident
 from waymark.functions.text import blank_to_null_sql
@@ -89,6 +89,18 @@ def _time_order_breaks_column():
     )
 
 
+def _time_order_break_count_sql() -> str:
+    """SQL text counting a row's order breaks in one pass over its history array."""
+    time = try_parse_utc_sql(f"e.{ident(SL.HISTORY_TIME_FIELD)}")
+    return (
+        f"aggregate(coalesce({ident(SL.HISTORY_COLUMN)}, array()), "
+        "named_struct('last', CAST(NULL AS TIMESTAMP), 'breaks', 0L), "
+        f"(acc, e) -> named_struct('last', coalesce({time}, acc.last), "
+        f"'breaks', acc.breaks + CASE WHEN {time} < acc.last THEN 1L ELSE 0L END), "
+        "acc -> acc.breaks)"
+    )
+
+
 def history_time_order_breaks(participants: DataFrame) -> DataFrame:
     """History elements whose update time is earlier than that of an element before them."""
     rows = participants.select(
@@ -113,8 +125,7 @@ def input_quality_report(participants: DataFrame, questionnaire: DataFrame) -> D
         F.coalesce(
             F.size(F.filter(texts, lambda t: t.isNotNull() & try_parse_utc(t).isNull())), F.lit(0)
         ).alias("bad_time"),
-        F.when(pid.isNotNull(), F.coalesce(F.size(_time_order_breaks_column()), F.lit(0)))
-        .otherwise(F.lit(0)).alias("out_of_order"),
+        F.when(pid.isNotNull(), F.expr(_time_order_break_count_sql())).otherwise(F.lit(0)).alias("out_of_order"),
     ).agg(
         F.count(F.when(F.col("Connect_ID").isNull(), 1)).alias("participants_null_id"),
         (F.count("Connect_ID") - F.count_distinct("Connect_ID")).alias("participants_extra_rows"),
