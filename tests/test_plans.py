@@ -64,3 +64,21 @@ def test_report_reads_only_the_columns_it_needs(spark, data_dir):
     text = _formatted(R.summary_overview(R.filter_delivery(IN.read_history(spark, tables), "DELIVERY_20250101")))
     assert "ReadSchema: struct<delivery_id:string,Connect_ID:string>" in text
     assert "EqualTo(delivery_id,DELIVERY_20250101)" in text
+
+
+def test_bucketed_ledger_is_not_shuffled_by_the_anti_join(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    store = LedgerStore.open(spark, f"plans_{uuid.uuid4().hex[:10]}", os.path.join(scratch, "db"),
+                             fingerprint_buckets=4)
+    store.create_tables()
+    store._append(store.metadata_table, IN.read_metadata(spark, tables))
+    view = address_view(IN.read_participants(spark, tables), IN.read_questionnaire(spark, tables), AS_OF)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(new_addresses(view, store.metadata(), "DELIVERY_20251231", AS_OF))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    anti_joins = plan.count("LeftAnti")
+    # One exchange per anti join: the view side. The ledger side keeps its buckets.
+    assert anti_joins > 0 and plan.count("Exchange hashpartitioning(address_hash") == anti_joins

@@ -44,7 +44,7 @@ from waymark.operators import standardize as ST
 from waymark.plans import delivery_run as RUN
 from waymark.sources import csv_export as CSV
 from waymark.sources import inputs as IN
-from waymark.sources.ledger import LedgerStore, rebalanced
+from waymark.sources.ledger import LedgerStore
 from waymark.sources.workspace import new_workspace
 from waymark.streaming import ledger_summary as SUMMARY
 from waymark.streaming import new_addresses as STREAM
@@ -107,10 +107,7 @@ def _store(spark: SparkSession, tables_dir: str, tables=(S.METADATA_TABLE, S.HIS
         df = _try_read(spark, tables_dir, name)
         if df is None:
             continue
-        if name == store.current_table:
-            df.write.format("parquet").saveAsTable(store.name(name))
-        else:
-            rebalanced(df).write.format("parquet").partitionBy("delivery_id").saveAsTable(store.name(name))
+        store.adopt(name, df)
     store.create_tables()
     return store, workspace
 

@@ -66,6 +66,8 @@ class LedgerStore:
     metadata_table: str = S.METADATA_TABLE
     history_table: str = S.HISTORY_TABLE
     current_table: str = S.CURRENT_TABLE
+    # Buckets of the metadata ledger by fingerprint; 0 leaves it unbucketed.
+    fingerprint_buckets: int = 0
 
     # -- naming -------------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -82,13 +84,24 @@ class LedgerStore:
 
     # -- setup --------------------------------------------------------------------
     @classmethod
-    def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "LedgerStore":
-        """Open a ledger database, creating it (at ``location`` if given) when absent."""
+    def open(
+        cls, spark: SparkSession, database: str, location: str | None = None, fingerprint_buckets: int | None = None
+    ) -> "LedgerStore":
+        """Open a ledger database, creating it (at ``location`` if given) when absent.
+
+        A metadata ledger created by this store is bucketed by fingerprint into
+        ``fingerprint_buckets`` buckets (default: the session's shuffle partitions), so
+        the anti join that finds new addresses reads it bucket by bucket and shuffles
+        only the address view, however large the ledger grows. Choose the count for the
+        ledger's expected size when the table is first created; it cannot change later.
+        """
         if location:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-        return cls(spark, database)
+        if fingerprint_buckets is None:
+            fingerprint_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(spark, database, fingerprint_buckets=fingerprint_buckets)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
@@ -98,8 +111,21 @@ class LedgerStore:
         for table, (qualified, _, schema, partitioned) in self.tables.items():
             if self.exists(table):
                 continue
-            partition = " PARTITIONED BY (delivery_id)" if partitioned else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(qualified)} ({_ddl(schema)}) USING parquet{partition}")
+            layout = " PARTITIONED BY (delivery_id)" if partitioned else ""
+            if table == self.metadata_table and self.fingerprint_buckets:
+                layout += f" CLUSTERED BY (address_hash) INTO {self.fingerprint_buckets} BUCKETS"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(qualified)} ({_ddl(schema)}) USING parquet{layout}")
+
+    def adopt(self, table: str, rows: DataFrame) -> None:
+        """Create a missing ledger table holding ``rows``, with their columns and this store's layout."""
+        qualified = self.name(table)
+        if table == self.current_table:
+            rows.write.format("parquet").saveAsTable(qualified)
+            return
+        writer = rebalanced(rows).write.format("parquet").partitionBy("delivery_id")
+        if table == self.metadata_table and self.fingerprint_buckets:
+            writer = writer.bucketBy(self.fingerprint_buckets, "address_hash")
+        writer.saveAsTable(qualified)
 
     def describe(self) -> DataFrame:
         """One row per column of each table: table_name, position, column_name, data_type."""
