@@ -119,9 +119,10 @@ def summary_statistics(history: DataFrame, delivery_id: str | None = None) -> Da
     """
     label_id = delivery_id if delivery_id else ALL_DELIVERIES
     rows = filter_delivery(history, delivery_id)
-    # One pass groups the ledger to (person, nickname, source) with the field counts;
-    # every report is derived from that much smaller result, whose exchange Spark
-    # reuses across the union instead of rescanning the ledger.
+    # The reports are derived from the ledger grouped to (person, nickname, source),
+    # a much smaller result. Spark prunes each branch to the columns it needs and
+    # reuses the grouped exchange across branches that need the same ones, so the
+    # ledger is scanned a few times, each time for a few columns, and shuffled small.
     grain = rows.groupBy("Connect_ID", "address_nickname", "address_source").agg(
         F.count(F.lit(1)).alias("n"), *[F.count(f).alias(f) for f in ADDRESS_FIELDS]
     )

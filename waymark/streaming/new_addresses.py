@@ -31,13 +31,15 @@ from waymark.sources.ledger import LedgerStore
 STREAM_COLUMNS = tuple(c for c in VIEW_COLUMNS if c != "ts_address_delivered")
 
 
-def snapshot_delivered(store: LedgerStore, table: str, buckets: int = 64) -> DataFrame:
+def snapshot_delivered(store: LedgerStore, table: str, buckets: int | None = None) -> DataFrame:
     """Save the fingerprints delivered so far as a table bucketed by fingerprint.
 
     The stream checks every micro-batch against this fixed snapshot; bucketing it
     once means each batch's anti join shuffles only the batch, not the snapshot.
+    ``buckets`` defaults to the store's fingerprint buckets, else the shuffle partitions.
     """
     spark = store.spark
+    buckets = buckets or store.fingerprint_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not spark.catalog.tableExists(table):
         (delivered_hashes(store.metadata()).write.format("parquet")
          .bucketBy(buckets, "address_hash").sortBy("address_hash").saveAsTable(table))
