@@ -57,10 +57,12 @@ DEFAULT_DELIVERY_ID = "DELIVERY_20250101"
 
 # -- parameters -----------------------------------------------------------------------
 def run_as_of(spark: SparkSession) -> dt.datetime:
+    """The run instant from ``waymark.as_of``, as an aware UTC datetime."""
     return TM.as_utc(dt.datetime.fromisoformat(spark.conf.get(AS_OF_KEY, DEFAULT_AS_OF)))
 
 
 def chosen_delivery(spark: SparkSession) -> str:
+    """The delivery id from ``waymark.delivery_id``; '' asks reports for all deliveries."""
     return spark.conf.get(DELIVERY_KEY, DEFAULT_DELIVERY_ID)
 
 
@@ -119,31 +121,38 @@ def address_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpivot_questionnaire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each questionnaire response as 25 slot rows with raw primary, backup and cross-street values."""
     return QN.unpivot_questionnaire(IN.read_questionnaire(spark, tables_dir))
 
 
 def fallback_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each slot's city, state, zip and country, taken from the backup question where the primary is NULL."""
     rows = QN.slot_addresses(IN.read_questionnaire(spark, tables_dir))
     return rows.select("Connect_ID", "address_nickname", "city", "state", "zip_code", "country")
 
 
 def any_field_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each slot holds any value before cleaning."""
     return QN.any_field_nonempty(IN.read_questionnaire(spark, tables_dir))
 
 
 def eligible_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants rows that may give addresses: id present, verified, no destruction request."""
     return EL.eligible_participants(IN.read_participants(spark, tables_dir))
 
 
 def questionnaire_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible participants rows whose questionnaire is complete."""
     return EL.questionnaire_eligible(IN.read_participants(spark, tables_dir))
 
 
 def join_eligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slot rows paired with every questionnaire-eligible participants row of the same person."""
     return QN.join_eligible(IN.read_questionnaire(spark, tables_dir), IN.read_participants(spark, tables_dir))
 
 
 def questionnaire_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical raw address rows from the questionnaires of eligible, complete participants."""
     return QN.questionnaire_addresses(
         IN.read_questionnaire(spark, tables_dir), IN.read_participants(spark, tables_dir), run_as_of(spark)
     )
@@ -168,6 +177,7 @@ profile_addresses = _profile(PR.profile_addresses)
 
 
 def unnest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per profile history element with its 0-based position and raw update text."""
     return PR.unnest_history(IN.read_participants(spark, tables_dir))
 
 
@@ -177,14 +187,17 @@ def cast_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questionnaire and profile address rows together, raw."""
     return _raw_union(spark, tables_dir)
 
 
 def standardize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All raw address rows with the 11 fields trimmed and blanks made NULL."""
     return ST.standardize_addresses(_raw_union(spark, tables_dir))
 
 
 def drop_empty_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned address rows that still hold at least one address field."""
     return ST.drop_empty_addresses(ST.standardize_addresses(_raw_union(spark, tables_dir)))
 
 
@@ -207,24 +220,29 @@ def address_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run time stamped on the view rows, with its row count: one instant per run."""
     return QA.run_time_check(_view(spark, tables_dir))
 
 
 # -- finding new addresses --------------------------------------------------------------
 def delivered_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fingerprint in the metadata ledger, once."""
     return DL.delivered_hashes(IN.read_metadata(spark, tables_dir))
 
 
 def anti_join_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View rows whose fingerprint is in no metadata row."""
     return DL.anti_join_delivered(_view(spark, tables_dir), IN.read_metadata(spark, tables_dir))
 
 
 def stamp_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every view row stamped with the run's delivery id and time."""
     as_of = run_as_of(spark)
     return DL.stamp_delivery(_view(spark, tables_dir), TM.delivery_id_of(as_of), as_of)
 
 
 def count_new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows the next run would deliver; 0 means it stops."""
     return DL.count_rows(_new_rows(spark, tables_dir))
 
 
@@ -253,29 +271,34 @@ def replace_current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- ledgers ------------------------------------------------------------------------
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ensure the three ledger tables exist (copies of those given) and describe their columns."""
     store, _ = _store(spark, tables_dir)
     store.create_tables()
     return store.describe()
 
 
 def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current delivery shaped to the history ledger's columns and types."""
     target = IN.read_history(spark, tables_dir).schema
     return CF.conform_to_schema(IN.read_current(spark, tables_dir), target)
 
 
 def append_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append to a copy of the metadata ledger the current rows it lacks; returns the appended rows."""
     store, _ = _store(spark, tables_dir, tables=(S.METADATA_TABLE, S.CURRENT_TABLE))
     appended = store.append_missing(store.metadata_table, store.current())
     return appended.select(*store.metadata().columns)
 
 
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append to a copy of the history ledger the current rows it lacks; returns the appended rows."""
     store, _ = _store(spark, tables_dir, tables=(S.HISTORY_TABLE, S.CURRENT_TABLE))
     appended = store.append_missing(store.history_table, store.current())
     return appended.select(*store.history().columns)
 
 
 def record_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring copies of both ledgers up to date with the current delivery; returns what was appended."""
     store, _ = _store(spark, tables_dir)
     return RUN.record_delivery(store)
 
@@ -288,6 +311,7 @@ def delete_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollback_and_redeliver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll back the chosen delivery in copies of the ledgers, then find new addresses again."""
     store, _ = _store(spark, tables_dir)
     return RUN.rollback_and_redeliver(
         store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir),
@@ -296,6 +320,7 @@ def rollback_and_redeliver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full delivery run against copies of the ledgers; returns the delivered rows."""
     store, workspace = _store(spark, tables_dir)
     return RUN.run_delivery(
         store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir),
@@ -304,6 +329,7 @@ def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish a stopped run from the saved current delivery; returns the exported rows."""
     store, workspace = _store(spark, tables_dir)
     return RUN.resume_delivery(store, os.path.join(workspace, "exports"), os.path.join(workspace, "reports"))
 
@@ -324,44 +350,54 @@ def export_review_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current delivery with zone-free UTC wall-clock timestamps."""
     return TM.strip_timezone(IN.read_current(spark, tables_dir).select(*S.DELIVERY_COLUMNS))
 
 
 def order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current delivery ordered by person, nickname and history position, NULLs last."""
     current = IN.read_current(spark, tables_dir).select(*S.DELIVERY_COLUMNS)
     return current.orderBy(*[F.col(c).asc_nulls_last() for c in CSV.REVIEW_ORDER])
 
 
 # -- reports --------------------------------------------------------------------------
 def filter_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History ledger rows of the chosen delivery (all rows for '')."""
     return _report_rows(spark, tables_dir)
 
 
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All summary reports of the chosen delivery as one long table."""
     return RP.summary_statistics(IN.read_history(spark, tables_dir), chosen_delivery(spark) or None)
 
 
 def summary_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, people and rows per person of the chosen delivery."""
     return RP.summary_overview(_report_rows(spark, tables_dir))
 
 
 def summary_by_nickname(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and shares per nickname of the chosen delivery, largest first."""
     return RP.summary_by_nickname(_report_rows(spark, tables_dir))
 
 
 def summary_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and shares per source of the chosen delivery, largest first."""
     return RP.summary_by_source(_report_rows(spark, tables_dir))
 
 
 def summary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People per number of rows in the chosen delivery, ascending."""
     return RP.summary_distribution(_report_rows(spark, tables_dir))
 
 
 def completeness_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled values of each address field in the chosen delivery, in one row."""
     return RP.completeness_counts(_report_rows(spark, tables_dir))
 
 
 def field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled count and share of each address field in the chosen delivery."""
     return RP.field_completeness(_report_rows(spark, tables_dir))
 
 
@@ -377,6 +413,7 @@ def order_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People per number of rows over all deliveries, ascending."""
     return RP.summary_distribution(IN.read_history(spark, tables_dir))
 
 
@@ -391,55 +428,68 @@ def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def per_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, people, rows per person and run times of every delivery."""
     return RP.per_delivery_summary(IN.read_history(spark, tables_dir))
 
 
 def approx_participants_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct people per delivery, estimated."""
     return RP.approx_participants_per_delivery(IN.read_history(spark, tables_dir))
 
 
 def approx_address_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of rows per person, estimated."""
     return RP.approx_address_count_quantiles(IN.read_history(spark, tables_dir))
 
 
 # -- checks and coverage ----------------------------------------------------------------
 def orphan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questionnaire ids with no participants row, and their responses."""
     return QA.orphan_responses(IN.read_questionnaire(spark, tables_dir), IN.read_participants(spark, tables_dir))
 
 
 def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each input problem that drops, multiplies or breaks address rows."""
     return QA.input_quality_report(IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir))
 
 
 def repeated_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on several participants rows, and whether the rows are identical."""
     return QA.repeated_participants(IN.read_participants(spark, tables_dir))
 
 
 def history_time_order_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History elements updated earlier than an element before them."""
     return QA.history_time_order_breaks(IN.read_participants(spark, tables_dir))
 
 
 def repeated_metadata_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata rows recorded more than once."""
     return QA.repeated_metadata_rows(IN.read_metadata(spark, tables_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, rows in one ledger without a partner in the other."""
     return QA.ledger_reconciliation(IN.read_metadata(spark, tables_dir), IN.read_history(spark, tables_dir))
 
 
 def delivered_now_ineligible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered rows of people who are not eligible today."""
     return QA.delivered_now_ineligible(IN.read_metadata(spark, tables_dir), IN.read_participants(spark, tables_dir))
 
 
 def superseded_ledger_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered fingerprints that today's view no longer yields."""
     return QA.superseded_ledger_hashes(IN.read_metadata(spark, tables_dir), _view(spark, tables_dir))
 
 
 def eligible_without_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible people with no usable address."""
     return QA.eligible_without_address(IN.read_participants(spark, tables_dir), _view(spark, tables_dir))
 
 
 def eligible_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: eligible people, people with addresses, delivered, new rows, people waiting."""
     view = _view(spark, tables_dir)
     as_of = run_as_of(spark)
     metadata = IN.read_metadata(spark, tables_dir)
@@ -448,6 +498,7 @@ def eligible_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints shared by different hash inputs."""
     return QA.fingerprint_collisions(_view(spark, tables_dir))
 
 
@@ -462,6 +513,7 @@ def delivery_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_id_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded delivery ids checked against the ids their run times imply."""
     return QA.delivery_id_check(IN.read_metadata(spark, tables_dir))
 
 
