@@ -66,26 +66,28 @@ def repeated_participants(participants: DataFrame) -> DataFrame:
     )
 
 
-def _time_order_breaks_column():
-    """Per history array: elements updated earlier than the nearest earlier timed element.
+def _timed_elements_sql() -> str:
+    """A row's history elements that have a readable update time, as (position, time), in order."""
+    time = try_parse_utc_sql(f"e.{ident(SL.HISTORY_TIME_FIELD)}")
+    return (
+        f"filter(transform(coalesce({ident(SL.HISTORY_COLUMN)}, array()), "
+        f"(e, i) -> named_struct('position', CAST(i + 1 AS BIGINT), 'time', {time})), x -> x.time IS NOT NULL)"
+    )
 
-    Computed inside each row's array with higher-order functions, so it needs no
-    shuffle and never splits a person's history across tasks.
+
+def _order_breaks_sql(timed: str) -> str:
+    """Elements updated earlier than the nearest earlier element with a time.
+
+    For an element with a time, that nearest earlier element is the previous entry of
+    the timed elements, so pairing each timed element with the one before it finds
+    every break in one pass, inside the row's own array, with no shuffle.
     """
-    times = F.transform(F.col(SL.HISTORY_COLUMN), lambda e: try_parse_utc(e[SL.HISTORY_TIME_FIELD]))
-
-    def per_element(t, i):
-        earlier = F.filter(F.slice(times, F.lit(1), i), lambda x: x.isNotNull())
-        previous = F.get(F.reverse(earlier), F.lit(0))
-        return F.struct(
-            (i + 1).cast("bigint").alias("historical_order"),
-            t.alias("ts_user_profile_updated"),
-            previous.alias("previous_updated"),
-        )
-
-    return F.filter(
-        F.transform(times, per_element),
-        lambda s: s["ts_user_profile_updated"] < s["previous_updated"],
+    pairs = f"greatest(size({timed}) - 1, 0)"
+    return (
+        f"filter(zip_with(slice({timed}, 2, {pairs}), slice({timed}, 1, {pairs}), "
+        "(later, earlier) -> named_struct('historical_order', later.position, "
+        "'ts_user_profile_updated', later.time, 'previous_updated', earlier.time)), "
+        "b -> b.ts_user_profile_updated < b.previous_updated)"
     )
 
 
@@ -104,9 +106,9 @@ def _time_order_break_count_sql() -> str:
 def history_time_order_breaks(participants: DataFrame) -> DataFrame:
     """History elements whose update time is earlier than that of an element before them."""
     rows = participants.select(
-        connect_id_text(participants).alias("Connect_ID"), SL.HISTORY_COLUMN
+        connect_id_text(participants).alias("Connect_ID"), F.expr(_timed_elements_sql()).alias("_timed")
     ).where(F.col("Connect_ID").isNotNull())
-    return rows.select("Connect_ID", F.inline(_time_order_breaks_column()))
+    return rows.select("Connect_ID", F.expr(f"inline({_order_breaks_sql('_timed')})"))
 
 
 def input_quality_report(participants: DataFrame, questionnaire: DataFrame) -> DataFrame:
