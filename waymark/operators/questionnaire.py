@@ -40,15 +40,24 @@ def _slot_struct_sql(slot: SL.QuestionnaireSlot) -> str:
     return "named_struct(" + ", ".join(fields) + ")"
 
 
-def unpivot_questionnaire(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:
-    """Exactly one row per response and slot, raw values, nothing filtered.
-
-    One ``inline`` generator over an array of per-slot structs keeps this a single
-    scan of the wide table with no shuffle, however many slots there are. The
-    generator is handed to Spark as one expression: building hundreds of column
-    objects one by one from Python costs seconds of driver time per query.
+def unpivot_questionnaire(
+    questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS, skip_unanswered: bool = False
+) -> DataFrame:
+    """One row per response and slot, raw values; with ``skip_unanswered`` only slots holding a value.
+
+    By default exactly 25 rows come out per response, all-NULL slots included. One
+    ``inline`` generator over an array of per-slot structs keeps this a single scan
+    of the wide table with no shuffle, however many slots there are. The generator is
+    handed to Spark as one expression: building hundreds of column objects one by
+    one from Python costs seconds of driver time per query. Most slots of most
+    responses are empty; ``skip_unanswered`` drops them inside the generator, before
+    they become rows.
     """
-    generator = "inline(array(" + ", ".join(_slot_struct_sql(s) for s in slots) + "))"
+    structs = "array(" + ", ".join(_slot_struct_sql(s) for s in slots) + ")"
+    if skip_unanswered:
+        answered = " OR ".join(f"s.{f} IS NOT NULL" for f in PRIMARY_FIELDS + BACKUP_FIELDS + CROSS_FIELDS)
+        structs = f"filter({structs}, s -> {answered})"
+    generator = f"inline({structs})"
     return questionnaire.select(
         connect_id_text(questionnaire).alias("Connect_ID"),
         F.expr(generator),
@@ -68,9 +77,11 @@ def fallback_fields(slot_rows: DataFrame) -> DataFrame:
     return slot_rows.withColumns(chosen).drop(*BACKUP_FIELDS)
 
 
-def slot_addresses(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:
+def slot_addresses(
+    questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS, skip_unanswered: bool = False
+) -> DataFrame:
     """Unpivoted slots with the backup fallback applied: id, question id, nickname, 9 values."""
-    return fallback_fields(unpivot_questionnaire(questionnaire, slots))
+    return fallback_fields(unpivot_questionnaire(questionnaire, slots, skip_unanswered))
 
 
 def any_field_nonempty(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:
@@ -109,7 +120,7 @@ def questionnaire_addresses(
 
     Empty slots are dropped before the join so that only filled slots are shuffled.
     """
-    rows = slot_addresses(questionnaire, slots).where(any_filled(CHOSEN_FIELDS))
+    rows = slot_addresses(questionnaire, slots, skip_unanswered=True).where(any_filled(CHOSEN_FIELDS))
     paired = _pair_with_participants(rows, participants)
     return paired.select(
         "Connect_ID",
