@@ -104,7 +104,11 @@ def _try_read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | No
 def _store(spark: SparkSession, tables_dir: str, tables=(S.METADATA_TABLE, S.HISTORY_TABLE, S.CURRENT_TABLE)):
     """A fresh ledger database under the shared folder holding copies of ``tables``."""
     workspace = new_workspace(spark, "ledger")
-    store = LedgerStore.open(spark, f"waymark_{uuid.uuid4().hex[:12]}", os.path.join(workspace, "tables"))
+    # This copy serves one job. Bucketing it would sort the whole copy to save a single
+    # shuffle; bucketing pays off on a long-lived ledger that every run reads.
+    store = LedgerStore.open(
+        spark, f"waymark_{uuid.uuid4().hex[:12]}", os.path.join(workspace, "tables"), fingerprint_buckets=0
+    )
     for name in tables:
         df = _try_read(spark, tables_dir, name)
         if df is None:
