@@ -72,8 +72,9 @@ def record_delivery(store: LedgerStore) -> DataFrame:
     appends nothing.
     """
     current = store.current()
-    history = store.append_missing(store.history_table, current)
-    metadata = store.append_missing(store.metadata_table, current)
+    ids = store.delivery_ids(current)
+    history = store.append_missing(store.history_table, current, ids)
+    metadata = store.append_missing(store.metadata_table, current, ids)
     return _as_delivery_rows(history, "history").unionByName(_as_delivery_rows(metadata, "metadata"))
 
 
@@ -115,10 +116,11 @@ def run_delivery(
     if current.isEmpty():
         log.info("no new addresses for %s", delivery_id)
         return current
-    store.append_missing(store.history_table, current)
+    ids = [delivery_id]
+    store.append_missing(store.history_table, current, ids)
     location = export_csv(store.history(), delivery_id, export_root)
     log.info("delivery %s exported to %s", delivery_id, location)
-    store.append_missing(store.metadata_table, current)
+    store.append_missing(store.metadata_table, current, ids)
     write_reports(store, delivery_id, report_root)
     return current
 
@@ -133,10 +135,10 @@ def resume_delivery(store: LedgerStore, export_root: str, report_root: str) -> D
     store.create_tables()
     current = store.current()
     ids = _current_ids(current)
-    store.append_missing(store.history_table, current)
+    store.append_missing(store.history_table, current, ids)
     for delivery_id in ids:
         export_csv(store.history(), delivery_id, export_root)
-    store.append_missing(store.metadata_table, current)
+    store.append_missing(store.metadata_table, current, ids)
     for delivery_id in ids:
         write_reports(store, delivery_id, report_root)
     spark = current.sparkSession

@@ -177,14 +177,20 @@ class LedgerStore:
         self.spark.catalog.refreshTable(self.name(self.current_table))
         return self.current()
 
-    def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame) -> DataFrame:
-        ids = ids_from.select("delivery_id").distinct().limit(LITERAL_ID_LIMIT + 1).collect()
-        if len(ids) <= LITERAL_ID_LIMIT:
+    @staticmethod
+    def delivery_ids(rows: DataFrame) -> list[str] | None:
+        """The few delivery ids of ``rows``, or None when there are more than can be listed."""
+        ids = rows.select("delivery_id").distinct().limit(LITERAL_ID_LIMIT + 1).collect()
+        return [r[0] for r in ids] if len(ids) <= LITERAL_ID_LIMIT else None
+
+    def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame, ids: list[str] | None = None) -> DataFrame:
+        ids = self.delivery_ids(ids_from) if ids is None else ids
+        if ids is not None:
             # A literal list prunes the ledger to the partitions of these ids.
-            return ledger.where(F.col("delivery_id").isin([r[0] for r in ids]))
+            return ledger.where(F.col("delivery_id").isin(ids))
         return ledger.join(ids_from.select("delivery_id").distinct(), "delivery_id", "left_semi")
 
-    def missing_rows(self, table: str, current: DataFrame) -> DataFrame:
+    def missing_rows(self, table: str, current: DataFrame, ids: list[str] | None = None) -> DataFrame:
         """Current rows a ledger still lacks under their delivery id, counted as a multiset.
 
         Returns the candidate rows: the ledger's columns (conformed by name) followed
@@ -194,16 +200,16 @@ class LedgerStore:
         target = ledger.schema
         passengers = [c for c in current.columns if c not in set(target.names)]
         candidates = conform_to_schema(current, target, keep=passengers)
-        existing = self._rows_of_ids(ledger, current)
+        existing = self._rows_of_ids(ledger, current, ids)
         return missing_copies(candidates, existing, target.names)
 
-    def append_missing(self, table: str, current: DataFrame) -> DataFrame:
+    def append_missing(self, table: str, current: DataFrame, ids: list[str] | None = None) -> DataFrame:
         """Append to a ledger the current rows it lacks; safe to repeat after a failure.
 
         The rows to append are checkpointed first, so the returned rows are exactly
         those written even though the ledger changes underneath the query.
         """
-        missing = self.missing_rows(table, current).checkpoint(eager=True)
+        missing = self.missing_rows(table, current, ids).checkpoint(eager=True)
         qualified, _, _, _ = self.tables[table]
         stored = self.spark.table(qualified).columns
         missing.select(*stored).write.insertInto(qualified)
