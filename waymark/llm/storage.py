@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Work out a frame once and keep it in the folder that ``spark.checkpoint.dir`` names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, set up for checkpoints.
 
-    A lost executor then costs no more than reading those files again. Only a session on a
-    single machine may leave the setting out and gets a fresh folder.
+    Only a session on a single machine may leave the setting out; it gets a fresh folder.
     """
-    spark = frame.sparkSession
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="waymark-checkpoints-"))
+        folder = tempfile.mkdtemp(prefix="waymark-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Work out a frame once and keep it; a lost executor costs no more than reading it again."""
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
