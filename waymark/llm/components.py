@@ -29,12 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             least.select("a", F.col("least").alias("b"))
         )
         after = stored(small.where("a <> b").distinct())
-        # Equal sizes and no node that is both a member and a centre: every tree is a star.
-        if after.join(after.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
-            members = after.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
-            if members.where("n > 1").isEmpty():
-                break
+        # Done when each node points at one other and none of those points anywhere.
+        ends = after.select(F.col("a").alias("node"), F.lit(1).alias("points")).unionByName(
+            after.select(F.col("b").alias("node"), F.lit(0).alias("points"))
+        )
+        pointing = ends.groupBy("node").agg(F.sum("points").alias("points"), F.min("points").alias("least"))
+        if pointing.where("points > 1 or (points = 1 and least = 0)").isEmpty():
+            return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
         edges = after
-    return members.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )

@@ -173,9 +173,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     Which documents are taken depends on a hash of their text alone.
     """
     labelled = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where("lang is not null")
-    share = labelled.groupBy("lang").agg((F.lit(float(LEARN_DOCUMENTS)) / F.count("*")).alias("share"))
+    # One number for each language, of which the network has to hold far more.
+    counts = labelled.groupBy("lang").count().collect()
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, LEARN_DOCUMENTS / n)])
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.join(share, "lang").where(luck < F.col("share")).select("text", "lang")
+    chosen = labelled.where(luck < share[F.col("lang")])
     found = chosen.mapInArrow(_learnable_windows, "window binary, lang string").toArrow()
     if not len(found):
         return None

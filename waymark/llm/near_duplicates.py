@@ -10,9 +10,12 @@ keeps its earliest arrival, and arrivals later than all registers' are never dra
 texts agree in a register with the probability of their likeness. Texts that agree in all
 registers of a band share a bucket.
 
-In each bucket the texts are compared, whole, with its smallest member. Those unlike it
-form the bucket again and meet some more members, until each text is like one or alone. So copies by the
-thousand cost one comparison each and bucket, and no bucket is gathered in one task.
+Texts are compared whole, first each with the most central text it shares a bucket with: the
+one that shares buckets with most others. A bucket whose members all belong to one group by
+then is done. In the others, texts meet the bucket's first member if that is of another
+group; those left over form the bucket again and meet some more members, until each text is
+in the group of one or alone. So copies by the thousand cost about one comparison each, and
+no bucket is gathered in one task.
 """
 
 from __future__ import annotations
@@ -36,8 +39,12 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Into how many parts the texts that are compared with one text are dealt.
 SALTS = 32
-#: With how many members of a bucket the others are compared at once, after the first round.
-LATER_LEADERS = 12
+#: How many times as many members of a bucket lead it in each further round.
+MORE_LEADERS = 12
+
+#: Two bits of each register are kept to estimate likeness with before texts are compared. Texts
+#: of similarity 0.8 differ in 24 of them, give or take 5.6, and in more than this once in 700 pairs.
+MOST_DIFFERENT_BITS = 41
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -113,7 +120,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text: 128 bits that only equal weighted sets share, and its bucket in each band."""
     for batch in batches:
-        column, nodes, bands = batch.column(0), [], []
+        column, nodes, bands, sketches = batch.column(0), [], [], []
         for piece in words(column):
             texts = len(piece.text_starts) - 1
             hashes, text = shingles(piece)
@@ -125,15 +132,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.cumsum(mix(hashes + _STEP), out=sums[0, 1:])
             np.cumsum(mix(hashes ^ _STEP), out=sums[1, 1:])
             edges = np.searchsorted(text, np.arange(texts + 1))
+            bits = np.unpackbits((registers & np.uint64(3)).astype(np.uint8)[:, :, None], axis=2)[:, :, 6:]
+            bits = np.packbits(np.pad(bits.reshape(texts, -1), ((0, 0), (0, 256 - 2 * REGISTERS))), axis=1).view(np.int64)
             both = np.ascontiguousarray(np.diff(sums[:, edges], axis=1).T)
             empty = np.diff(edges) == 0
             for k in range(texts):
                 own = piece.data[piece.text_starts[k] : piece.text_starts[k + 1]].tobytes().strip() if empty[k] else b""
                 nodes.append((hashlib.md5(own).digest() if own else None) if empty[k] else both[k].tobytes())
                 bands.append(None if empty[k] else keys[k].view(np.int64))
+                sketches.append(bits[k])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(1), batch.column(2), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["id", "version", "node", "bands"],
+            [
+                batch.column(1),
+                batch.column(2),
+                pa.array(nodes, pa.binary()),
+                pa.array(bands, pa.list_(pa.int64())),
+                pa.array(sketches, pa.list_(pa.int64())),
+            ],
+            names=["id", "version", "node", "bands", "sketch"],
         )
 
 
@@ -203,16 +219,21 @@ def near_duplicate_groups(
         F.col(f"`{text}`").alias("text"), F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text}`").alias("version")
     )
     id_type = documents.schema["id"].dataType.simpleString()
-    rows = stored(documents.mapInArrow(_sketch, f"id {id_type}, version bigint, node binary, bands array<bigint>"))
+    rows = stored(documents.mapInArrow(_sketch, f"id {id_type}, version bigint, node binary, bands array<bigint>, sketch array<bigint>"))
 
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "version")).alias("source"),
         F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"),
     )
     posts = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = posts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = posts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     posts = stored(posts.join(shared, "bucket"))
-    sources = nodes.join(posts.select("node").distinct(), "node", "left_semi").select(
+    # Edited copies of a text are more like it than like each other, and it shares buckets with most.
+    liked = posts.groupBy("node").agg((-F.sum("n")).alias("order"))
+    posts = posts.join(liked.join(nodes.select("node", "sketch"), "node"), "node")
+    posts = stored(posts.select("bucket", F.struct("order", "node").alias("member"), "sketch"))
+    sources = nodes.join(posts.select("member.node").distinct(), "node", "left_semi").select(
         "node", F.col("source.id").alias("in_id"), F.col("source.version").alias("in_version")
     )
     texts = stored(
@@ -223,32 +244,45 @@ def near_duplicate_groups(
         .select("node", "text")
     )
 
-    links, leaders = None, 1
-    while not posts.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        first = posts.withColumn("rank", rank).where(F.col("rank") <= leaders)
-        led = posts.join(first.select("bucket", F.col("node").alias("leader")), "bucket").where("leader < node")
-        compared = stored(_compared(led.select("node", "leader").distinct(), texts))
-        alike = compared.where(F.col("likeness") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = alike if links is None else links.unionByName(alike)
-        # Leaders have been compared with fewer than that many.
-        unlike = (
-            led.join(compared, ["node", "leader"])
-            .groupBy("bucket", "node")
-            .agg(F.max("likeness").alias("most"), F.count("*").alias("n"))
-            .where((F.col("most") < similarity) & (F.col("n") == leaders))
+    def alike(pairs: DataFrame) -> DataFrame:
+        return stored(_compared(pairs, texts).where(F.col("likeness") >= similarity).select("node", "leader"))
+
+    # First each text meets the first of all members of its buckets. That settles most copies.
+    least = posts.groupBy("bucket").agg(F.min("member").alias("leader"))
+    pairs = posts.join(least, "bucket").groupBy("member").agg(F.min("leader").alias("leader")).where("member <> leader")
+    links = alike(pairs.select("member.node", F.col("leader.node").alias("leader")))
+    leaders = 1
+    while True:
+        groups = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+        labelled = posts.join(groups, F.col("member.node") == F.col("node"), "left").select(
+            "bucket", "member", "sketch", F.coalesce("component", "member.node").alias("component")
+        )
+        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+        labelled = stored(labelled.join(mixed.where("a <> b").select("bucket"), "bucket"))
+        if labelled.isEmpty():
+            break
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("member"))
+        first = labelled.withColumn("rank", rank).where(F.col("rank") <= leaders)
+        leading = first.select(
+            "bucket", F.col("member").alias("leading"), F.col("component").alias("leads"), F.col("sketch").alias("bits")
+        )
+        different = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(4))
+        may_be_alike = (
+            (labelled["bucket"] == leading["bucket"])
+            & (F.col("leading") < F.col("member"))
+            & (F.col("component") != F.col("leads"))
+            & (different <= MOST_DIFFERENT_BITS)
         )
-        posts = stored(unlike.select("bucket", "node"))
-        # Copies have found their group by now, so few are compared with more leaders than they need.
-        leaders = LATER_LEADERS
-
-    if links is None:
-        grouped = nodes.select("node", F.col("source").alias("first"))
-    else:
-        members = nodes.select("node", "source").join(connected_components(links), "node", "left")
-        members = stored(members.withColumn("component", F.coalesce("component", "node")))
-        groups = members.groupBy("component").agg(F.min("source").alias("first"))
-        grouped = members.join(groups, "component").select("node", "first")
+        found = labelled.join(leading, may_be_alike).select("member.node", F.col("leading.node").alias("leader"))
+        links = links.unionByName(alike(found.distinct()))
+        # Leaders and the members of their groups are done with this bucket.
+        posts = stored(labelled.join(first, ["bucket", "component"], "left_anti").select("bucket", "member", "sketch"))
+        leaders *= MORE_LEADERS
+
+    members = nodes.select("node", "source").join(groups, "node", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "node")))
+    first = members.groupBy("component").agg(F.min("source").alias("first"))
+    grouped = members.join(first, "component").select("node", "first")
     alone = F.col("node").isNull()
     is_first = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
     return rows.join(grouped, "node", "left").select(
