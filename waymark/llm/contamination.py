@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.columns import free_name
 from waymark.llm.words import words
 
 PHRASE_WORDS = 10
@@ -264,10 +265,11 @@ def find_benchmark_passages(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
+    into: str = "found",
 ) -> DataFrame:
     """Tell for each document which of its words stand in a benchmark phrase.
 
-    Returns ``found`` (a struct) beside the documents' own columns: ``n_words``; ``spans``,
+    Returns a struct named ``into`` beside the documents' own columns: ``n_words``; ``spans``,
     the merged finds with their place in words and in characters (both from 0); ``items``,
     the distinct ids of the items found. A null text has no words. Repeated documents are
     searched each for itself; an item id that stands on several items counts once. An empty
@@ -292,7 +294,7 @@ def find_benchmark_passages(
         state = state.mapInArrow(_find(nothing), state.schema)
     return state.select(
         *[F.col("text").alias(c) if c == text else F.col(f"own.`{c}`").alias(c) for c in documents.columns],
-        F.struct("n_words", "spans", "items").alias("found"),
+        F.struct("n_words", "spans", "items").alias(into),
     )
 
 
@@ -319,11 +321,12 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> Dat
     Documents that hold no passage stay as they are, also null and empty ones. ``n_chars``,
     if there is such a column, follows the new text.
     """
-    found = find_benchmark_passages(documents, benchmark)
-    hit = F.aggregate("found.spans", F.lit(0), lambda n, s: n + s["words"])
-    kept = found.where((hit == 0) | (hit < F.col("found.n_words")))
-    clean = without_spans(F.col("text"), F.col("found.spans"))
-    changed = F.size("found.spans") > 0
+    into = free_name(documents.columns, "found")
+    found = find_benchmark_passages(documents, benchmark, into=into)
+    hit = F.aggregate(f"{into}.spans", F.lit(0), lambda n, s: n + s["words"])
+    kept = found.where((hit == 0) | (hit < F.col(f"{into}.n_words")))
+    clean = without_spans(F.col("text"), F.col(f"{into}.spans"))
+    changed = F.size(f"{into}.spans") > 0
     return kept.select(
         *[
             clean.alias(c)

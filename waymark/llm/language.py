@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.columns import free_name
 from waymark.llm.words import pieces
 
 WINDOW = 256
@@ -190,9 +191,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
 
 def identify_languages(
-    documents: DataFrame, network: Network | None, text: str = "text", keep_text: bool = True
+    documents: DataFrame, network: Network | None, text: str = "text", keep_text: bool = True, into: str = "found"
 ) -> DataFrame:
-    """The documents with ``language`` and ``score``, its probability, as a struct ``found``.
+    """The documents with ``language`` and ``score``, its probability, in a struct named ``into``.
 
     A null text or one without any letter gets ``und`` and 0, as does every text when
     nothing could be learned. Without ``keep_text`` the texts aren't sent back from the tasks.
@@ -212,7 +213,7 @@ def identify_languages(
         F.struct(
             F.when(F.col("has_letter"), F.col("language")).otherwise(UNKNOWN).alias("language"),
             F.when(F.col("has_letter"), F.col("score")).otherwise(0.0).alias("score"),
-        ).alias("found"),
+        ).alias(into),
     )
 
 
@@ -230,8 +231,9 @@ def with_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> D
     network = learn_languages(documents)
     if network is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(documents, network)
-    known = (F.col("found.language") != UNKNOWN) & (F.col("found.score") >= min_score)
+    into = free_name(documents.columns, "found")
+    found = identify_languages(documents, network, into=into)
+    known = (F.col(f"{into}.language") != UNKNOWN) & (F.col(f"{into}.score") >= min_score)
     return found.where(known).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 

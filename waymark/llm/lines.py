@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.columns import free_name
+
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 #: Into how many parts the documents that hold one line are dealt when they look it up.
@@ -36,13 +38,14 @@ def drop_repeated_lines(
     min_documents: int = MIN_DOCUMENTS,
     text: str = "text",
     doc_id: str = "doc_id",
+    into: str = "lines",
 ) -> DataFrame:
     r"""Drop every line of at least ``min_chars`` characters that ``min_documents`` documents hold.
 
     The document with the largest id that holds such a line keeps it, each time it stands
     there. Texts split at ``\n``; a null or empty text is one empty line. Rows with the same id
     count as one document, rows without an id together as one that comes before all others.
-    All columns stay; ``text`` has the remaining lines (null stays null) and ``lines`` tells
+    All columns stay; ``text`` has the remaining lines (null stays null) and a struct named ``into`` tells
     ``n_lines``, before dropping, and ``n_dropped``.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("own")
@@ -94,7 +97,7 @@ def drop_repeated_lines(
         F.struct(
             F.size(lines).cast("bigint").alias("n_lines"),
             F.coalesce(F.size("positions"), F.lit(0)).cast("bigint").alias("n_dropped"),
-        ).alias("lines"),
+        ).alias(into),
     )
 
 
@@ -103,8 +106,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the new text. A document that held nothing but repeated lines goes.
     """
-    found = drop_repeated_lines(documents)
-    changed = F.col("lines.n_dropped") > 0
+    into = free_name(documents.columns, "lines")
+    found = drop_repeated_lines(documents, into=into)
+    changed = F.col(f"{into}.n_dropped") > 0
     emptied = changed & (F.btrim("text", F.lit(_BLANKS)) == "")
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars")) if "n_chars" in documents.columns else None
     return found.where(~F.coalesce(emptied, F.lit(False))).select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.llm.columns import packed
 from waymark.llm.storage import stored
 
 #: Weights of the sources in order of their names, repeating.
@@ -206,16 +207,14 @@ def mixed(documents: DataFrame) -> DataFrame:
         .agg(F.first("copies").alias("copies"))
         .where("copies > 0")
     )
+    rows = packed(documents, id=F.col("doc_id"), version=F.xxhash64("text"), source=F.col("source"))
     same = (
-        F.col("doc_id").eqNullSafe(F.col("in_id"))
-        & (F.xxhash64("text") == F.col("in_version"))
+        F.col("id").eqNullSafe(F.col("in_id"))
+        & (F.col("version") == F.col("in_version"))
         & F.col("source").eqNullSafe(F.col("in_source"))
     )
-    return (
-        documents.join(taken, same)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[F.col(f"`{c}`") for c in documents.columns])
-    )
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return rows.join(taken, same).select("own", copies).select("own.*")
 
 
 def source_mixture(spark, tables: str) -> DataFrame:

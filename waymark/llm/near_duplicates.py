@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.llm.columns import packed
 from waymark.llm.components import connected_components
 from waymark.llm.storage import stored
 from waymark.llm.words import Piece, mix, words
@@ -308,10 +309,11 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.first("is_first").alias("is_first"), F.count("*").alias("rows"))
         .where("not is_first or rows > 1")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.xxhash64("text") == F.col("in_version"))
-    single = documents.join(marks, same, "left_anti")
-    repeated = documents.join(marks.where("is_first"), same).dropDuplicates(["in_id", "in_version"])
-    return single.unionByName(repeated.select(*[F.col(f"`{c}`") for c in documents.columns]))
+    rows = packed(documents, id=F.col("doc_id"), version=F.xxhash64("text"))
+    same = F.col("id").eqNullSafe(F.col("in_id")) & (F.col("version") == F.col("in_version"))
+    single = rows.join(marks, same, "left_anti").select("own.*")
+    repeated = rows.join(marks.where("is_first"), same).dropDuplicates(["in_id", "in_version"]).select("own.*")
+    return single.unionByName(repeated)
 
 
 def near_duplicates(spark, tables: str) -> DataFrame:
