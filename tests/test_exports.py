@@ -23,7 +23,7 @@ def _history(spark):
     rows = [
         dict(base, address_line_1='12 "Main", St', city="San José"),
         dict(base, Connect_ID="2", address_line_1="Line one\nline two\r\nline three", address_line_2="x" * 2000),
-        dict(base, Connect_ID="3", historical_order=None, address_line_1=" inner  spaces ", city="東京"),
+        dict(base, Connect_ID="3", historical_order=None, address_line_1=" inner  spaces ", city="東京", state=""),
         dict(base, Connect_ID="10", historical_order=2, zip_code="02115",
              ts_user_profile_updated=dt.datetime(2024, 3, 5, 12, 34, 56, 789000, UTC), city="Zero​"),
         dict(base, delivery_id="DELIVERY_20250115", Connect_ID="4", city="Other delivery"),

@@ -122,6 +122,29 @@ def test_retry_after_failed_export_records_nothing_twice(spark, store, scratch):
     assert counts(store) == (7, 7, 7)
 
 
+def test_retry_minutes_later_records_and_exports_nothing_twice(spark, store, scratch):
+    store.create_tables()
+    people, responses = participants_df(spark, golden_participants()), questionnaire_df(spark, golden_questionnaire())
+    current = RUN.find_new_addresses(store, people, responses, FIRST)
+    store.append_missing(store.history_table, current)  # the run stops here
+    run(spark, store, scratch, golden_participants(), golden_questionnaire(), FIRST + dt.timedelta(minutes=5))
+    assert counts(store) == (7, 7, 7)
+    assert read_csv(spark, export_folder(os.path.join(scratch, "exports"), "DELIVERY_20250201")).count() == 7
+
+
+def test_resume_on_an_empty_store(spark, store, scratch):
+    exported = RUN.resume_delivery(store, os.path.join(scratch, "exports"), os.path.join(scratch, "reports"))
+    assert exported.count() == 0 and "address_hash" in exported.columns
+
+
+def test_appends_take_any_number_of_delivery_ids(spark, store, scratch):
+    run(spark, store, scratch, golden_participants(), golden_questionnaire(), FIRST)
+    one = store.current().limit(1).drop("delivery_id")
+    many = one.crossJoin(spark.range(1001).selectExpr("concat('DELIVERY_', 20300000 + id) AS delivery_id"))
+    assert store.missing_rows(store.metadata_table, many).count() == 1001
+    assert RUN._current_ids(many)[-1] == "DELIVERY_20301000"
+
+
 def test_record_delivery_is_idempotent_and_keeps_repeats(spark, store, scratch):
     store.create_tables()
     people = golden_participants()

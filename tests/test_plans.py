@@ -82,3 +82,30 @@ def test_bucketed_ledger_is_not_shuffled_by_the_anti_join(spark, data_dir, scrat
     anti_joins = plan.count("LeftAnti")
     # One exchange per anti join: the view side. The ledger side keeps its buckets.
     assert anti_joins > 0 and plan.count("Exchange hashpartitioning(address_hash") == anti_joins
+
+
+def test_joins_on_hot_keys_are_split(spark):
+    """Adaptive execution splits the join on a fingerprint that most rows share."""
+    from waymark.operators.delivery import anti_join_delivered
+    from waymark.schema import VIEW_COLUMNS
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        key = "CASE WHEN id % 5 = 0 THEN cast(id AS string) ELSE 'hot' END"
+        rows = spark.range(0, 40000, 1, 8)
+        view = rows.selectExpr(f"{key} AS address_hash", *[f"cast(id AS string) AS {c}" for c in VIEW_COLUMNS if c != "address_hash"])
+        delivered = spark.range(100).selectExpr("concat('other', id) AS address_hash")
+        found = anti_join_delivered(view, delivered)
+        assert len(found.collect()) == 40000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymark.functions.sql_text import ident, text
 
 # ISO date and time with 'T' or a space, optional fraction and an optional 'Z'.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
 DELIVERY_PREFIX = "DELIVERY_"
 

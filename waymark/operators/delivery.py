@@ -24,9 +24,10 @@ def anti_join_delivered(view: DataFrame, metadata: DataFrame) -> DataFrame:
     """View rows whose fingerprint appears in no metadata row, of any delivery.
 
     Rows of the view sharing a fingerprint are kept or dropped together, and
-    repeats are kept.
+    repeats are kept. The ledger joins as it is: with nothing between its shuffle and
+    the join, adaptive execution can split a fingerprint that many rows share.
     """
-    delivered = delivered_hashes(metadata).where(F.col("address_hash").isNotNull())
+    delivered = metadata.select("address_hash").where(F.col("address_hash").isNotNull())
     return view.join(delivered, "address_hash", "left_anti").select(*VIEW_COLUMNS)
 
 

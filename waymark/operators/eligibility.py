@@ -48,16 +48,3 @@ def questionnaire_eligible(participants: DataFrame) -> DataFrame:
 def eligible_ids(participants: DataFrame) -> DataFrame:
     """Distinct eligible person ids as text (one column, Connect_ID)."""
     return eligible_participants(participants).select("Connect_ID").distinct()
-
-
-def questionnaire_eligible_counts(participants: DataFrame) -> DataFrame:
-    """Per person id, how many questionnaire-eligible participants rows it has.
-
-    Pre-aggregating the repeats keeps the join side unique per key, so a person
-    whose row is repeated many times does not widen the join's build side.
-    """
-    return (
-        questionnaire_eligible(participants)
-        .groupBy("Connect_ID")
-        .agg(F.count(F.lit(1)).alias("participant_rows"))
-    )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from waymark import slots as SL
 from waymark.functions.fingerprint import address_fingerprint
 from waymark.functions.ids import connect_id_text
-from waymark.functions.time import delivery_id_for, try_parse_utc, try_parse_utc_sql, utc_date_text
-from waymark.operators.eligibility import eligible_ids, eligible_rows
+from waymark.functions.time import delivery_id_for, parse_utc_sql, try_parse_utc, try_parse_utc_sql, utc_date_text
+from waymark.operators.eligibility import eligible_ids, eligible_participants, eligible_rows
 from waymark.functions.sql_text import ident
 from waymark.functions.text import blank_to_null_sql
 from waymark.schema import HASH_INPUTS, METADATA_COLUMNS
@@ -45,30 +45,26 @@ def orphan_responses(questionnaire: DataFrame, participants: DataFrame) -> DataF
 def repeated_participants(participants: DataFrame) -> DataFrame:
     """Ids on two or more participants rows; ``identical`` when all their rows are equal.
 
-    Repeated ids are found first with a narrow count of ids, so only their rows,
-    not every wide row with its history, are compared in full. Equal rows are then
-    collapsed map-side, so a person repeated many times costs one counted row per
-    distinct variant, never a group held in one task.
+    All rows of a person are equal exactly when the smallest and the largest are, and
+    those two are found map-side first, so no person's rows meet in one task.
     """
-    keyed = participants.withColumn("Connect_ID", connect_id_text(participants)).where(
-        F.col("Connect_ID").isNotNull()
-    )
-    repeated = (
-        keyed.groupBy("Connect_ID").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
-    )
-    candidates = keyed.join(repeated.select("Connect_ID"), "Connect_ID", "left_semi")
-    variants = (
-        candidates.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("Connect_ID").agg(F.count(F.lit(1)).alias("_variants"))
-    )
-    return repeated.join(variants, "Connect_ID", "inner").select(
-        "Connect_ID", F.col("rows").cast("bigint").alias("rows"), (F.col("_variants") == 1).alias("identical")
+    row = F.struct(*[F.col(ident(c)) for c in participants.columns])
+    return (
+        participants.select(connect_id_text(participants).alias("Connect_ID"), row.alias("_row"))
+        .where(F.col("Connect_ID").isNotNull())
+        .groupBy("Connect_ID")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+        .where(F.col("rows") >= 2)
+        .select("Connect_ID", "rows", F.col("_least").eqNullSafe(F.col("_most")).alias("identical"))
     )
 
 
 def _timed_elements_sql() -> str:
-    """A row's history elements that have a readable update time, as (position, time), in order."""
-    time = try_parse_utc_sql(f"e.{ident(SL.HISTORY_TIME_FIELD)}")
+    """A row's history elements that have an update time, as (position, time), in order.
+
+    Text that is no time fails the job; the input report counts such text beforehand.
+    """
+    time = parse_utc_sql(f"e.{ident(SL.HISTORY_TIME_FIELD)}")
     return (
         f"filter(transform(coalesce({ident(SL.HISTORY_COLUMN)}, array()), "
         f"(e, i) -> named_struct('position', CAST(i + 1 AS BIGINT), 'time', {time})), x -> x.time IS NOT NULL)"
@@ -120,13 +116,12 @@ def input_quality_report(participants: DataFrame, questionnaire: DataFrame) -> D
     """
     pid = connect_id_text(participants)
     history = F.col(SL.HISTORY_COLUMN)
-    texts = history[SL.HISTORY_TIME_FIELD]
+    # The size of a missing array depends on the session's ANSI mode, that of an empty one doesn't.
+    texts = F.coalesce(history[SL.HISTORY_TIME_FIELD], F.array().cast("array<string>"))
     p = participants.select(
         pid.alias("Connect_ID"),
-        F.coalesce(F.size(F.filter(texts, lambda t: t.isNull())), F.lit(0)).alias("null_time"),
-        F.coalesce(
-            F.size(F.filter(texts, lambda t: t.isNotNull() & try_parse_utc(t).isNull())), F.lit(0)
-        ).alias("bad_time"),
+        F.size(F.filter(texts, lambda t: t.isNull())).alias("null_time"),
+        F.size(F.filter(texts, lambda t: t.isNotNull() & try_parse_utc(t).isNull())).alias("bad_time"),
         F.when(pid.isNotNull(), F.expr(_time_order_break_count_sql())).otherwise(F.lit(0)).alias("out_of_order"),
     ).agg(
         F.count(F.when(F.col("Connect_ID").isNull(), 1)).alias("participants_null_id"),
@@ -192,7 +187,8 @@ def ledger_reconciliation(metadata: DataFrame, history: DataFrame) -> DataFrame:
 
 def delivered_now_ineligible(metadata: DataFrame, participants: DataFrame) -> DataFrame:
     """Delivered rows of people who are not eligible today, or no longer in participants."""
-    return metadata.join(eligible_ids(participants), "Connect_ID", "left_anti").select(*metadata.columns)
+    eligible = eligible_participants(participants).select("Connect_ID")
+    return metadata.join(eligible, "Connect_ID", "left_anti").select(*metadata.columns)
 
 
 def superseded_ledger_hashes(metadata: DataFrame, view: DataFrame) -> DataFrame:
@@ -271,8 +267,8 @@ def address_changes(participants: DataFrame, kind: SL.ProfileKind = SL.PROFILE_K
 
     ``history_elements`` counts the history array; ``distinct_addresses`` counts the
     distinct cleaned addresses among the current one and every element's;
-    ``changes`` counts consecutive history elements, both with an address, whose
-    cleaned text differs. Everything is computed inside the row's own arrays, so it
+    ``changes`` counts how often the cleaned text differs from one history element with
+    an address to the next such element, whatever blank ones lie between. Everything is computed inside the row's own arrays, so it
     needs no shuffle. Repeated participants rows repeat their rows.
     """
     fields = ", ".join(blank_to_null_sql(f"x.{ident(c)}") for c in kind.columns)
@@ -286,7 +282,7 @@ def address_changes(participants: DataFrame, kind: SL.ProfileKind = SL.PROFILE_K
     )
     rows = eligible_rows(participants).select(
         "Connect_ID",
-        F.coalesce(F.size(SL.HISTORY_COLUMN), F.lit(0)).cast("bigint").alias("history_elements"),
+        F.greatest(F.size(SL.HISTORY_COLUMN), F.lit(0)).cast("bigint").alias("history_elements"),
         F.expr(current).alias("_current"),
         F.expr(f"filter({history}, {filled})").alias("_addresses"),
     )

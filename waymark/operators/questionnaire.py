@@ -10,8 +10,7 @@ from waymark.functions.ids import connect_id_text
 from waymark.functions.sql_text import ident, text
 from waymark.functions.text import any_filled
 from waymark.functions.time import run_timestamp
-from waymark.operators.replicate import chunk_counts, replicate
-from waymark.operators.eligibility import questionnaire_eligible, questionnaire_eligible_counts
+from waymark.operators.eligibility import questionnaire_eligible
 
 PRIMARY_FIELDS = ("street_num", "street_name", "apartment_num", "city", "state", "zip_code", "country")
 BACKUP_FIELDS = ("backup_city", "backup_state", "backup_zip_code", "backup_country")
@@ -91,15 +90,8 @@ def any_field_nonempty(questionnaire: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -
 
 
 def _pair_with_participants(rows: DataFrame, participants: DataFrame) -> DataFrame:
-    if rows.isStreaming or participants.isStreaming:
-        # Streams cannot join an aggregate; pair with each eligible row directly.
-        eligible = questionnaire_eligible(participants).select("Connect_ID")
-        return rows.join(eligible, "Connect_ID", "inner")
-    # A person on n eligible participants rows gets each slot row n times. Large n
-    # are split into chunks on the counted side, so their copies spread over tasks.
-    counts = chunk_counts(questionnaire_eligible_counts(participants), "participant_rows")
-    paired = rows.join(counts, "Connect_ID", "inner")
-    return replicate(paired, "participant_rows", spread=False)
+    # A direct join, so that adaptive execution can split a person with very many rows.
+    return rows.join(questionnaire_eligible(participants).select("Connect_ID"), "Connect_ID", "inner")
 
 
 def join_eligible(questionnaire: DataFrame, participants: DataFrame, slots=SL.QUESTIONNAIRE_SLOTS) -> DataFrame:

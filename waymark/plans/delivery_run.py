@@ -23,13 +23,20 @@ from waymark.functions.time import as_utc, delivery_id_of
 from waymark.operators.delivery import new_addresses
 from waymark.operators.reports import summary_statistics
 from waymark.operators.standardize import address_view
-from waymark.schema import DELIVERY_COLUMNS
+from waymark.schema import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from waymark.sources.csv_export import export_csv, export_folder, read_csv
 from waymark.sources.ledger import LedgerStore
 
 log = logging.getLogger(__name__)
 
 
+def publish_address_view(
+    participants: DataFrame, questionnaire: DataFrame, as_of: dt.datetime, name: str = "address_view"
+) -> None:
+    """Make today's addresses of everyone eligible available to SQL under a name, for this session."""
+    address_view(participants, questionnaire, as_of).createOrReplaceTempView(name)
+
+
 def find_new_addresses(
     store: LedgerStore,
     participants: DataFrame,
@@ -72,9 +79,8 @@ def record_delivery(store: LedgerStore) -> DataFrame:
     appends nothing.
     """
     current = store.current()
-    ids = store.delivery_ids(current)
-    history = store.append_missing(store.history_table, current, ids)
-    metadata = store.append_missing(store.metadata_table, current, ids)
+    history = store.append_missing(store.history_table, current)
+    metadata = store.append_missing(store.metadata_table, current)
     return _as_delivery_rows(history, "history").unionByName(_as_delivery_rows(metadata, "metadata"))
 
 
@@ -87,11 +93,25 @@ def write_reports(store: LedgerStore, delivery_id: str, report_root: str) -> str
     return folder
 
 
-def _current_ids(current: DataFrame, limit: int = 1000) -> list[str]:
-    ids = [r[0] for r in current.select("delivery_id").distinct().limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError(f"the current delivery holds more than {limit} delivery ids")
-    return sorted(i for i in ids if i is not None)
+def _current_ids(current: DataFrame) -> list[str]:
+    ids = current.select("delivery_id").where(F.col("delivery_id").isNotNull()).distinct()
+    return sorted(r[0] for r in ids.toLocalIterator())
+
+
+def _unfinished_run_time(store: LedgerStore, delivery_id: str) -> dt.datetime | None:
+    """When the run began that left rows of this id in the current table but not yet in the metadata.
+
+    Repeated under its own time, the run yields the rows it already recorded, and none twice.
+    """
+    current = store.current()
+    if not {"delivery_date", "address_hash"} <= set(current.columns):
+        return None
+    started = current.where(F.col("delivery_id") == delivery_id)
+    if started.isEmpty():
+        return None
+    open_rows = store.missing_rows(store.metadata_table, started)
+    micros = open_rows.agg(F.max(F.unix_micros("delivery_date"))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def run_delivery(
@@ -107,20 +127,20 @@ def run_delivery(
 
     With no new rows the current table is emptied and nothing else happens. Rows
     already recorded under the run's id (a retry, or an earlier run the same day)
-    are not recorded again, and the export holds every row of the id.
+    are not recorded again: a retry, however late, takes the time of the run it repeats, and the export holds every row of the id.
     """
     as_of = as_utc(as_of)
     delivery_id = delivery_id_of(as_of)
     store.create_tables()
+    as_of = _unfinished_run_time(store, delivery_id) or as_of
     current = find_new_addresses(store, participants, questionnaire, as_of, delivery_id, slots)
     if current.isEmpty():
         log.info("no new addresses for %s", delivery_id)
         return current
-    ids = [delivery_id]
-    store.append_missing(store.history_table, current, ids)
+    store.append_missing(store.history_table, current)
     location = export_csv(store.history(), delivery_id, export_root)
     log.info("delivery %s exported to %s", delivery_id, location)
-    store.append_missing(store.metadata_table, current, ids)
+    store.append_missing(store.metadata_table, current)
     write_reports(store, delivery_id, report_root)
     return current
 
@@ -135,16 +155,16 @@ def resume_delivery(store: LedgerStore, export_root: str, report_root: str) -> D
     store.create_tables()
     current = store.current()
     ids = _current_ids(current)
-    store.append_missing(store.history_table, current, ids)
+    store.append_missing(store.history_table, current)
     for delivery_id in ids:
         export_csv(store.history(), delivery_id, export_root)
-    store.append_missing(store.metadata_table, current, ids)
+    store.append_missing(store.metadata_table, current)
     for delivery_id in ids:
         write_reports(store, delivery_id, report_root)
     spark = current.sparkSession
     exported = [read_csv(spark, export_folder(export_root, i)).where(F.col("delivery_id") == i) for i in ids]
     if not exported:
-        return current.limit(0).select(*DELIVERY_COLUMNS)
+        return spark.createDataFrame([], DELIVERY_SCHEMA)
     return union_all(exported)
 
 

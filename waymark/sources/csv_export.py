@@ -57,7 +57,9 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType = DELIVERY_SCHEMA) -> DataFrame:
     """Read an export back with an explicit schema."""
-    return spark.read.schema(schema).options(multiLine="true", **CSV_OPTIONS).csv(folder)
+    # An empty field is NULL and a quoted empty one is ''. What marks NULL inside Spark must differ from both.
+    options = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "nullValue": "\x00"}
+    return spark.read.schema(schema).options(**options).csv(folder)
 
 
 def export_csv(history: DataFrame, delivery_id: str, export_root: str) -> str:

@@ -26,10 +26,6 @@ from pyspark.sql import types as T
 from waymark import schema as S
 from waymark.operators.conform import conform_to_schema, missing_copies
 
-# At most this many delivery ids are listed on the driver to prune partitions by
-# literal; beyond it the ids are matched with a semi join instead.
-LITERAL_ID_LIMIT = 1000
-
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
@@ -85,22 +81,19 @@ class LedgerStore:
     # -- setup --------------------------------------------------------------------
     @classmethod
     def open(
-        cls, spark: SparkSession, database: str, location: str | None = None, fingerprint_buckets: int | None = None
+        cls, spark: SparkSession, database: str, location: str | None = None, fingerprint_buckets: int = 0
     ) -> "LedgerStore":
         """Open a ledger database, creating it (at ``location`` if given) when absent.
 
-        A metadata ledger created by this store is bucketed by fingerprint into
-        ``fingerprint_buckets`` buckets (default: the session's shuffle partitions), so
-        the anti join that finds new addresses reads it bucket by bucket and shuffles
-        only the address view, however large the ledger grows. Choose the count for the
-        ledger's expected size when the table is first created; it cannot change later.
+        With ``fingerprint_buckets`` a metadata ledger created by this store is bucketed by
+        fingerprint, so finding new addresses shuffles only the address view. Every append
+        then writes a file for each bucket, which suits few, large deliveries. By default the
+        ledger has no buckets and a delivery adds few files.
         """
         if location:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-        if fingerprint_buckets is None:
-            fingerprint_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return cls(spark, database, fingerprint_buckets=fingerprint_buckets)
 
     def exists(self, table: str) -> bool:
@@ -177,20 +170,17 @@ class LedgerStore:
         self.spark.catalog.refreshTable(self.name(self.current_table))
         return self.current()
 
-    @staticmethod
-    def delivery_ids(rows: DataFrame) -> list[str] | None:
-        """The few delivery ids of ``rows``, or None when there are more than can be listed."""
-        ids = rows.select("delivery_id").distinct().limit(LITERAL_ID_LIMIT + 1).collect()
-        return [r[0] for r in ids] if len(ids) <= LITERAL_ID_LIMIT else None
+    def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame) -> DataFrame:
+        """The ledger's rows under the delivery ids of ``ids_from``, however many those are.
 
-    def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame, ids: list[str] | None = None) -> DataFrame:
-        ids = self.delivery_ids(ids_from) if ids is None else ids
-        if ids is not None:
-            # A literal list prunes the ledger to the partitions of these ids.
-            return ledger.where(F.col("delivery_id").isin(ids))
-        return ledger.join(ids_from.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        The smallest and largest id prune the ledger's partitions.
+        """
+        ids = ids_from.select("delivery_id")
+        least, most = ids.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        near = ledger.where(F.col("delivery_id").between(F.lit(least), F.lit(most)))
+        return near.join(ids.distinct(), "delivery_id", "left_semi")
 
-    def missing_rows(self, table: str, current: DataFrame, ids: list[str] | None = None) -> DataFrame:
+    def missing_rows(self, table: str, current: DataFrame) -> DataFrame:
         """Current rows a ledger still lacks under their delivery id, counted as a multiset.
 
         Returns the candidate rows: the ledger's columns (conformed by name) followed
@@ -200,19 +190,19 @@ class LedgerStore:
         target = ledger.schema
         passengers = [c for c in current.columns if c not in set(target.names)]
         candidates = conform_to_schema(current, target, keep=passengers)
-        existing = self._rows_of_ids(ledger, current, ids)
+        existing = self._rows_of_ids(ledger, current)
         return missing_copies(candidates, existing, target.names)
 
-    def append_missing(self, table: str, current: DataFrame, ids: list[str] | None = None) -> DataFrame:
+    def append_missing(self, table: str, current: DataFrame) -> DataFrame:
         """Append to a ledger the current rows it lacks; safe to repeat after a failure.
 
         The rows to append are checkpointed first, so the returned rows are exactly
         those written even though the ledger changes underneath the query.
         """
-        missing = self.missing_rows(table, current, ids).checkpoint(eager=True)
+        missing = self.missing_rows(table, current).checkpoint(eager=True)
         qualified, _, _, _ = self.tables[table]
         stored = self.spark.table(qualified).columns
-        missing.select(*stored).write.insertInto(qualified)
+        rebalanced(missing.select(*stored)).write.insertInto(qualified)
         self.spark.catalog.refreshTable(qualified)
         return missing
 
