@@ -8,6 +8,9 @@ own has the licence of the nearest folder above it that holds a licence file.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +37,15 @@ NOTICES = [
 
 MIN_COSINE = 0.6
 
-_SPEAKS_OF_RIGHTS = r"(?i)licen[cs]|copyright|permission|permitted|redistribut|public domain|spdx"
+_RIGHTS = ("license", "licence", "copyright", "permission", "permitted", "redistribut", "public domain", "spdx")
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
+def _speaks_of_rights(text: Column) -> Column:
+    # Plain searches in one lower-case copy: a pattern would take many times as long on whole texts.
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, [low.contains(word) for word in _RIGHTS]))
+
+
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}0-9]+"), lambda t: t != "")
 
@@ -91,8 +99,8 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_
     file without a path inherits nothing. Repeated rows get repeated results.
     """
     is_licence_file = F.coalesce(F.col(f"`{path}`").rlike(_LICENCE_FILE), F.lit(False))
-    speaking = F.array_join(F.filter(F.split(f"`{text}`", "\n"), lambda line: line.rlike(_SPEAKS_OF_RIGHTS)), "\n")
-    notice = F.when(is_licence_file, F.col(f"`{text}`")).when(F.col(f"`{text}`").rlike(_SPEAKS_OF_RIGHTS), speaking)
+    speaking = F.array_join(F.filter(F.split(f"`{text}`", "\n"), _speaks_of_rights), "\n")
+    notice = F.when(is_licence_file, F.col(f"`{text}`")).when(_speaks_of_rights(F.col(f"`{text}`")), speaking)
     read = files.select(F.col(f"`{path}`").alias("path"), is_licence_file.alias("is_licence_file"), notice.alias("notice"))
     read = stored(read.withColumn("hash", F.xxhash64("notice")))
     # Most files share their notice with others, so each different one is compared once.
