@@ -248,36 +248,46 @@ def near_duplicate_groups(
     def alike(pairs: DataFrame) -> DataFrame:
         return stored(_compared(pairs, texts).where(F.col("likeness") >= similarity).select("node", "leader"))
 
+    def grouped_by(links: DataFrame) -> DataFrame:
+        return connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+
+    def labelled(posts: DataFrame, groups: DataFrame) -> DataFrame:
+        return posts.join(groups, F.col("member.node") == F.col("node"), "left").select(
+            "bucket", "member", "sketch", F.coalesce("component", "member.node").alias("component")
+        )
+
     # First each text meets the first of all members of its buckets. That settles most copies.
     least = posts.groupBy("bucket").agg(F.min("member").alias("leader"))
     pairs = posts.join(least, "bucket").groupBy("member").agg(F.min("leader").alias("leader")).where("member <> leader")
     links = alike(pairs.select("member.node", F.col("leader.node").alias("leader")))
+    groups = grouped_by(links)
+    posts = labelled(posts, groups)
     leaders = 1
     while True:
-        groups = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-        labelled = posts.join(groups, F.col("member.node") == F.col("node"), "left").select(
-            "bucket", "member", "sketch", F.coalesce("component", "member.node").alias("component")
-        )
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        labelled = stored(labelled.join(mixed.where("a <> b").select("bucket"), "bucket"))
-        if labelled.isEmpty():
+        several = posts.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+        posts = stored(posts.join(several.where("a <> b").select("bucket"), "bucket"))
+        if posts.isEmpty():
             break
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("member"))
-        first = labelled.withColumn("rank", rank).where(F.col("rank") <= leaders)
+        first = posts.withColumn("rank", rank).where(F.col("rank") <= leaders)
         leading = first.select(
             "bucket", F.col("member").alias("leading"), F.col("component").alias("leads"), F.col("sketch").alias("bits")
         )
         different = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(4))
         may_be_alike = (
-            (labelled["bucket"] == leading["bucket"])
+            (posts["bucket"] == leading["bucket"])
             & (F.col("leading") < F.col("member"))
             & (F.col("component") != F.col("leads"))
             & (different <= MOST_DIFFERENT_BITS)
         )
-        found = labelled.join(leading, may_be_alike).select("member.node", F.col("leading.node").alias("leader"))
-        links = links.unionByName(alike(found.distinct()))
+        found = posts.join(leading, may_be_alike).select("member.node", F.col("leading.node").alias("leader"))
+        found = stored(found.distinct())
         # Leaders and the members of their groups are done with this bucket.
-        posts = stored(labelled.join(first, ["bucket", "component"], "left_anti").select("bucket", "member", "sketch"))
+        posts = stored(posts.join(first, ["bucket", "component"], "left_anti"))
+        if not found.isEmpty() and not (more := alike(found)).isEmpty():
+            links = links.unionByName(more)
+            groups = grouped_by(links)
+            posts = labelled(posts.drop("component"), groups)
         leaders *= MORE_LEADERS
 
     members = nodes.select("node", "source").join(groups, "node", "left")
