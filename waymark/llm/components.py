@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Stored, so that the join shuffles both sides itself and Spark can split a node with very many neighbours.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.where("a <> b")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        least = stored(large.groupBy("a").agg(F.min("b").alias("least")))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))
         )

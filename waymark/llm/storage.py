@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, set up for checkpoints.
@@ -24,6 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Work out a frame once and keep it; a lost executor costs no more than reading it again."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Work out a frame once and keep it; a lost executor costs no more than reading it again.
+
+    The shuffle files that led to it are of no more use then, and go at once.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        # A new frame, as each keeps the setting that it was made under.
+        return frame.select("*").checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
