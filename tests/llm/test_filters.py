@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 
 import duckdb
@@ -92,6 +93,19 @@ def test_near_duplicates_equal_all_pairs(spark, folder, texts):
     assert groups == {k: top(k) for k in texts}
 
 
+def test_revisions_of_revisions_stay_one_group(spark):
+    """Each made-up version changes up to six words of an earlier one, so it is at least 0.8 like that one."""
+    luck = random.Random(1)
+    versions = [[f"w{luck.randrange(5000)}" for _ in range(300)]]
+    while len(versions) < 600:
+        version = list(luck.choice(versions))
+        for _ in range(luck.randint(1, 6)):
+            version[luck.randrange(300)] = f"w{luck.randrange(5000)}"
+        versions.append(version)
+    documents = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(versions)], "doc_id bigint, text string")
+    assert {r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == {0}
+
+
 def test_mix_meets_its_targets(spark, folder):
     rows = mixture.source_mixture(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source"), "doc_id").collect()
     assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)

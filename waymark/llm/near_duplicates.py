@@ -12,10 +12,11 @@ registers of a band share a bucket.
 
 Texts are compared whole, first each with the most central text it shares a bucket with: the
 one that shares buckets with most others. A bucket whose members all belong to one group by
-then is done. In the others, texts meet the bucket's first member if that is of another
-group; those left over form the bucket again and meet some more members, until each text is
-in the group of one or alone. So copies by the thousand cost about one comparison each, and
-no bucket is gathered in one task.
+then is done, so copies by the thousand cost about one comparison each. In the others, every
+text meets all members of other groups, those that are settled among themselves included, as
+a text may be like only one of them. Bits of the signatures tell first which pairs can be
+alike. Texts meet the closest member of each other group before the rest, which joins most
+groups. Large buckets are dealt in parts, so that none is gathered in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.columns import packed
@@ -40,8 +41,8 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 #: Into how many parts the texts that are compared with one text are dealt.
 SALTS = 32
-#: How many times as many members of a bucket lead it in each further round.
-MORE_LEADERS = 12
+#: Into parts of about how many members a bucket is dealt.
+PART_MEMBERS = 500
 
 #: Two bits of each register are kept to estimate likeness with before texts are compared. Texts
 #: of similarity 0.8 differ in 24 of them, give or take 5.6, and in more than this once in 700 pairs.
@@ -204,6 +205,37 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_alike(posts: DataFrame) -> DataFrame:
+    """Members of a bucket with each ``other`` one of another group whose sketch is close enough.
+
+    The largest group stays dealt in parts, and all others visit every part. So the rows grow
+    with the members outside the largest group, not with the square of its size.
+    """
+    sizes = posts.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil(F.sum("n") / PART_MEMBERS).cast("int").alias("parts"),
+    )
+    posts = posts.join(buckets, "bucket").withColumn("in_largest", F.col("component") == F.col("largest"))
+    staying = posts.select(
+        "bucket", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"), "member", "component", "sketch", "in_largest"
+    )
+    visiting = posts.where("not in_largest").select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.col("member").alias("other"),
+        F.col("component").alias("other_component"),
+        F.col("sketch").alias("bits"),
+    )
+    different = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(4))
+    return (
+        staying.join(visiting, ["bucket", "part"])
+        .where((F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("member") < F.col("other"))))
+        .where(different <= MOST_DIFFERENT_BITS)
+        .select("member", "component", "other", different.alias("different"))
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame, similarity: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -259,36 +291,27 @@ def near_duplicate_groups(
     # First each text meets the first of all members of its buckets. That settles most copies.
     least = posts.groupBy("bucket").agg(F.min("member").alias("leader"))
     pairs = posts.join(least, "bucket").groupBy("member").agg(F.min("leader").alias("leader")).where("member <> leader")
-    links = alike(pairs.select("member.node", F.col("leader.node").alias("leader")))
+    met = stored(pairs.select("member.node", F.col("leader.node").alias("leader")))
+    links = alike(met)
     groups = grouped_by(links)
     posts = labelled(posts, groups)
-    leaders = 1
-    while True:
+    # Then it meets the closest member of each other group in its buckets, and at last all of them.
+    for closest_only in (True, False):
         several = posts.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
         posts = stored(posts.join(several.where("a <> b").select("bucket"), "bucket"))
         if posts.isEmpty():
             break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("member"))
-        first = posts.withColumn("rank", rank).where(F.col("rank") <= leaders)
-        leading = first.select(
-            "bucket", F.col("member").alias("leading"), F.col("component").alias("leads"), F.col("sketch").alias("bits")
-        )
-        different = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(4))
-        may_be_alike = (
-            (posts["bucket"] == leading["bucket"])
-            & (F.col("leading") < F.col("member"))
-            & (F.col("component") != F.col("leads"))
-            & (different <= MOST_DIFFERENT_BITS)
-        )
-        found = posts.join(leading, may_be_alike).select("member.node", F.col("leading.node").alias("leader"))
-        found = stored(found.distinct())
-        # Leaders and the members of their groups are done with this bucket.
-        posts = stored(posts.join(first, ["bucket", "component"], "left_anti"))
-        if not found.isEmpty() and not (more := alike(found)).isEmpty():
+        close = _may_be_alike(posts)
+        if closest_only:
+            closest = F.min(F.struct("different", "member")).alias("closest")
+            close = close.groupBy("other", "component").agg(closest).select("other", "closest.member")
+        pairs = close.select(F.greatest("member", "other").alias("node"), F.least("member", "other").alias("leader"))
+        pairs = stored(pairs.select("node.node", F.col("leader.node").alias("leader")).distinct().join(met, ["node", "leader"], "left_anti"))
+        if not pairs.isEmpty() and not (more := alike(pairs)).isEmpty():
             links = links.unionByName(more)
             groups = grouped_by(links)
             posts = labelled(posts.drop("component"), groups)
-        leaders *= MORE_LEADERS
+        met = met.unionByName(pairs)
 
     members = nodes.select("node", "source").join(groups, "node", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "node")))
