@@ -86,6 +86,15 @@ def test_pseudonyms_keep_form_and_links_and_can_be_undone(spark):
     assert [r.text for r in pseudonyms.pseudonymised(hidden, "key", undo=True).orderBy("doc_id").collect()] == texts
 
 
+def test_values_beside_other_digits_and_words_are_hidden():
+    # Made-up personal data.
+    names = pseudonyms.Pseudonyms(b"key")
+    for value, text in [("4111 1111 1111 1111", "{} 12/27"), ("4111 1111 1111 1111", "no 12 {}"), ("2024-01-31", "{}T10:00:00Z"),
+                        ("DE89 3704 0044 0532 0130 00", "{}"), ("AD12 0001 2030 2003 5910 0100", "{} BANK")]:
+        own = names.replace(value)[0]
+        assert own != value and names.replace(text.format(value)) == (text.format(own), 1)
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(pseudonyms.permute(n, size, b"k", "f") for n in range(size)) == list(range(size))

@@ -23,7 +23,7 @@ ROUNDS = 8
 
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # to the end of 2099
 
-#: What may be personal: each kind with its form. The first that fits at a place is tried.
+#: What may be personal: each kind with its form, in the order in which they are tried at a place.
 _FORMS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
@@ -33,9 +33,11 @@ _FORMS = {
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
     "card": r"\d(?:[ -]?\d){12,18}",
 }
-_ANY = re.compile(
-    r"(?<![A-Za-z0-9+@])(?:" + "|".join(f"(?P<{form}>{pattern})" for form, pattern in _FORMS.items()) + r")(?![A-Za-z0-9@])"
-)
+_START, _END = r"(?<![A-Za-z0-9+@])", r"(?![A-Za-z0-9@])"
+#: A time may follow a date, as in 2024-01-31T10:00.
+_ENDS = {"date": r"(?![A-SU-Za-z0-9@]|T(?!\d\d))"}
+_EACH = {form: re.compile(f"{_START}(?:{pattern}){_ENDS.get(form, _END)}") for form, pattern in _FORMS.items()}
+_ANY = re.compile(_START + "(?:" + "|".join(f"(?:{pattern}){_ENDS.get(form, _END)}" for form, pattern in _FORMS.items()) + ")")
 #: A text with none of these holds nothing to replace.
 _HINT = re.compile(r"[0-9@]")
 
@@ -143,18 +145,31 @@ class Pseudonyms:
         name, _, host = text.partition("@")
         return f"{self._spelled(name, form)}@{host}"
 
+    def _value_at(self, text: str, start: int) -> tuple[int, str] | None:
+        """Where the longest valid value of the first form that has one here ends, and its pseudonym."""
+        for form, pattern in _EACH.items():
+            end = len(text)
+            while found := pattern.match(text, start, end):
+                if (new := self.of(form, found[0])) is not None:
+                    return found.end(), new
+                # What follows the value may look like a part of it: end at the separator before.
+                end = found.end() - 1
+                while end > start and (text[end].isalnum() or text[end] == "@"):
+                    end -= 1
+        return None
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many."""
-        count = 0
-
-        def swap(found: re.Match) -> str:
-            nonlocal count
-            form = next(k for k in _FORMS if found[k] is not None)
-            new = self.of(form, found[0])
-            count += new is not None
-            return found[0] if new is None else new
-
-        return _ANY.sub(swap, text), count
+        parts, done, at, count = [], 0, 0, 0
+        while found := _ANY.search(text, at):
+            value = self._value_at(text, found.start())
+            if value is None:
+                at = found.start() + 1
+                continue
+            parts += text[done : found.start()], value[1]
+            done = at = value[0]
+            count += 1
+        return "".join(parts) + text[done:], count
 
 
 def _replacer(key: bytes, undo: bool) -> Callable:
@@ -180,8 +195,9 @@ def pseudonymised(documents: DataFrame, key: str, text: str = "text", undo: bool
 
     Replaced are e-mail names, IBANs, dates from 1900 to 2099, IPv4 addresses, social
     security and phone numbers and payment cards, if they are valid. Host names, country
-    codes and separators stay. ``undo`` turns pseudonyms back. Null and empty texts stay as
-    they are; a column of the name ``n_replaced`` is replaced.
+    codes and separators stay. ``undo`` turns pseudonyms back, except where one happens to form
+    another valid value with digits right beside it. Null and empty texts stay as they are; a
+    column of the name ``n_replaced`` is replaced.
     """
     others = [c for c in documents.columns if c not in (text, "n_replaced")]
     own = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.struct(F.lit(1).alias("none"))
