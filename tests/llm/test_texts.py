@@ -73,6 +73,16 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
                      "COPYING": ("Apache-2.0", None), "z.py": ("Apache-2.0", ""), None: (None, None)}
 
 
+def test_licence_files_with_full_texts_or_a_notice_at_their_end(spark):
+    full = {file.stem: file.read_text("utf-8") for file in licenses.TEXTS.glob("*.txt")}
+    rows = [(f"{k}/LICENSE", f"Copyright 2020 The {k} Authors\n\n{v}") for k, v in full.items()] + [(f"{k}/a.py", "x = 1") for k in full]
+    prose = "\n".join(f"Line {n} tells of harbour {n * 7} and its boats." for n in range(200))
+    rows += [("long/COPYING", f"{prose}\nLicensed under CC BY-SA 4.0."), ("long/a.py", "x = 1")]
+    found = licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    wanted = {**{k: k for k in full}, "long": "CC-BY-SA-4.0"}
+    assert {r.path: r.licence for r in found} == {p: wanted[p.split("/")[0]] for p, _ in rows}
+
+
 def test_pseudonyms_keep_form_and_links_and_can_be_undone(spark):
     # Made-up personal data; the last line holds none.
     texts = ["Card 4111 1111 1111 1111, born 1980-02-29.", "born 29.02.1980, call +1 (073) 555-8658 or write jo.9@mail.example",

@@ -2,14 +2,15 @@
 
 Only built-in DataFrame functions are used. A file's notice, the lines that speak of
 licences and rights, is compared with the usual notices of known licences by the cosine of
-their TF-IDF vectors; a licence file is compared as a whole. A file without a notice of its
-own has the licence of the nearest folder above it that holds a licence file.
+their TF-IDF vectors. A licence file is first compared as a whole, with full licence texts
+too, and by its notice where that matches none. A file without a notice of its own has the licence of the nearest folder above it that holds a licence file.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+#: Full texts, one file for each SPDX id.
+TEXTS = Path(__file__).with_name("licence_texts")
+
 MIN_COSINE = 0.6
 
 _RIGHTS = ("license", "licence", "copyright", "permission", "permitted", "redistribut", "public domain", "spdx")
@@ -60,7 +64,9 @@ def _counted(notices: DataFrame, *keys: str) -> DataFrame:
 def _matched(notices: DataFrame, min_cosine: float) -> DataFrame:
     """The known notice that each different notice is closest to, if close enough."""
     spark = notices.sparkSession
-    known = spark.createDataFrame([(k, i, n) for k, (i, n) in enumerate(NOTICES)], "known int, licence string, notice string")
+    full = [(file.stem, file.read_text("utf-8"), True) for file in sorted(TEXTS.glob("*.txt"))]
+    every = [(k, *x) for k, x in enumerate([(*x, False) for x in NOTICES] + full)]
+    known = spark.createDataFrame(every, "known int, licence string, notice string, full boolean")
     # How rare a term is among the notices of all files, each file counted, and the known ones.
     all_files = notices.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
     spread = (
@@ -68,16 +74,17 @@ def _matched(notices: DataFrame, min_cosine: float) -> DataFrame:
         .unionByName(known.select(F.lit(1).cast("bigint").alias("files"), F.explode(F.array_distinct(_terms(F.col("notice")))).alias("term")))
         .groupBy("term")
         .agg(F.sum("files").alias("with_term"))
-        .select("term", (1 + F.log(F.lit(float(all_files + len(NOTICES) + 1)) / (F.col("with_term") + 1))).alias("rarity"))
+        .select("term", (1 + F.log(F.lit(float(all_files + len(every) + 1)) / (F.col("with_term") + 1))).alias("rarity"))
     )
-    own = _counted(notices, "hash").join(spread, "term").select("hash", "term", (F.col("n") * F.col("rarity")).alias("weight"))
-    theirs = _counted(known, "known", "licence").join(spread, "term").select(
-        "known", "licence", "term", (F.col("n") * F.col("rarity")).alias("known_weight")
+    own = _counted(notices, "hash", "whole").join(spread, "term").select("hash", "whole", "term", (F.col("n") * F.col("rarity")).alias("weight"))
+    theirs = _counted(known, "known", "licence", "full").join(spread, "term").select(
+        "known", "licence", "full", "term", (F.col("n") * F.col("rarity")).alias("known_weight")
     )
     length = own.groupBy("hash").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     known_length = theirs.groupBy("known").agg(F.sqrt(F.sum(F.col("known_weight") * F.col("known_weight"))).alias("known_length"))
     return (
         own.join(theirs, "term")
+        .where("whole or not full")
         .groupBy("hash", "known", "licence")
         .agg(F.sum(F.col("weight") * F.col("known_weight")).alias("product"))
         .join(length, "hash")
@@ -100,12 +107,30 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_
     """
     is_licence_file = F.coalesce(F.col(f"`{path}`").rlike(_LICENCE_FILE), F.lit(False))
     speaking = F.array_join(F.filter(F.split(f"`{text}`", "\n"), _speaks_of_rights), "\n")
-    notice = F.when(is_licence_file, F.col(f"`{text}`")).when(_speaks_of_rights(F.col(f"`{text}`")), speaking)
-    read = files.select(F.col(f"`{path}`").alias("path"), is_licence_file.alias("is_licence_file"), notice.alias("notice"))
-    read = stored(read.withColumn("hash", F.xxhash64("notice")))
+    notice = F.when(_speaks_of_rights(F.col(f"`{text}`")), speaking)
+    whole = F.when(is_licence_file, F.col(f"`{text}`"))
+    read = files.select(
+        F.col(f"`{path}`").alias("path"), is_licence_file.alias("is_licence_file"), notice.alias("notice"), whole.alias("whole")
+    )
+    # The hash of a whole file differs from that of a notice with the same text.
+    read = stored(
+        read.withColumn("hash", F.when(F.col("notice").isNotNull(), F.xxhash64("notice"))).withColumn(
+            "whole_hash", F.when(F.col("whole").isNotNull(), F.xxhash64("whole", F.lit("whole")))
+        )
+    )
     # Most files share their notice with others, so each different one is compared once.
-    notices = read.where("notice is not null").groupBy("hash").agg(F.count("*").alias("files"), F.first("notice").alias("notice"))
-    own = read.drop("notice").join(_matched(notices, min_cosine), "hash", "left")
+    both = read.select("hash", "notice", F.lit(False).alias("whole")).unionByName(
+        read.select(F.col("whole_hash").alias("hash"), F.col("whole").alias("notice"), F.lit(True).alias("whole"))
+    )
+    notices = both.where("hash is not null").groupBy("hash", "whole").agg(F.count("*").alias("files"), F.first("notice").alias("notice"))
+    matched = stored(_matched(notices, min_cosine))
+    of_whole = matched.select(F.col("hash").alias("whole_hash"), F.col("found").alias("found_whole"))
+    own = (
+        read.drop("notice", "whole")
+        .join(matched, "hash", "left")
+        .join(of_whole, "whole_hash", "left")
+        .withColumn("found", F.coalesce("found_whole", "found"))
+    )
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     by_folder = (
