@@ -83,6 +83,20 @@ def test_licence_files_with_full_texts_or_a_notice_at_their_end(spark):
     assert {r.path: r.licence for r in found} == {p: wanted[p.split("/")[0]] for p, _ in rows}
 
 
+def test_notices_of_related_licences_and_spdx_lines(spark):
+    gnu = "# This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} General Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\nx = 1"
+    texts = {
+        "LGPL-2.1-or-later": gnu.format("library", ";", "Lesser", ";", "2.1"), "LGPL-3.0-or-later": gnu.format("library", ":", "Lesser", ",", "3"),
+        "AGPL-3.0-or-later": gnu.format("program", ":", "Affero", ",", "3"), "GPL-3.0-or-later": gnu.format("program", ":", "", ",", "3"),
+        "BSD-2-Clause": "// Use of this source code is governed by a BSD 2-Clause license.", "ISC": "// Released under the ISC License.",
+        "BSD-3-Clause": "// Use of this source code is governed by a BSD-style license.",
+        "MIT": "// SPDX-License-Identifier: MIT\nint x;", "Apache-2.0": "/* SPDX-License-Identifier: Apache-2.0 */", "Zlib": "# Copyright 2020 A\n# SPDX-License-Identifier: Zlib",
+        "(MIT OR Apache-2.0) AND ISC": "<!-- SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC -->",
+    }
+    found = licenses.file_licences(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {k: k for k in texts}
+
+
 def test_pseudonyms_keep_form_and_links_and_can_be_undone(spark):
     # Made-up personal data; the last line holds none.
     texts = ["Card 4111 1111 1111 1111, born 1980-02-29.", "born 29.02.1980, call +1 (073) 555-8658 or write jo.9@mail.example",

@@ -25,6 +25,12 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction. The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Use of this source code is governed by a BSD 2-Clause license."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
@@ -42,6 +48,8 @@ TEXTS = Path(__file__).with_name("licence_texts")
 MIN_COSINE = 0.6
 
 _RIGHTS = ("license", "licence", "copyright", "permission", "permitted", "redistribut", "public domain", "spdx")
+#: A line that names its licence, or several joined by words, by SPDX id.
+_SPDX = r"(?i:SPDX-License-Identifier):[ \t]*(\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
@@ -99,7 +107,8 @@ def _matched(notices: DataFrame, min_cosine: float) -> DataFrame:
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_cosine: float = MIN_COSINE) -> DataFrame:
     """The licence of each file: ``path``, ``licence``, ``cosine`` and ``inherited_from``.
 
-    ``licence`` is an SPDX id, null where neither the file nor a folder above it tells.
+    ``licence`` is an SPDX id, or the expression of ids that an SPDX line gives, which goes
+    before all else with a cosine of 1. It is null where neither the file nor a folder above it tells.
     ``inherited_from`` is the folder (empty for the top) whose licence file decides for a
     file without a notice of its own; of several licence files in a folder the first by
     name does. A notice unlike all known ones decides nothing. Null texts have no notice, and a
@@ -111,7 +120,7 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_
     whole = F.when(is_licence_file, F.col(f"`{text}`"))
     read = files.select(
         F.col(f"`{path}`").alias("path"), is_licence_file.alias("is_licence_file"), notice.alias("notice"), whole.alias("whole")
-    )
+    ).withColumn("declared", F.nullif(F.regexp_extract("notice", _SPDX, 1), F.lit("")))
     # The hash of a whole file differs from that of a notice with the same text.
     read = stored(
         read.withColumn("hash", F.when(F.col("notice").isNotNull(), F.xxhash64("notice"))).withColumn(
@@ -129,7 +138,8 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", min_
         read.drop("notice", "whole")
         .join(matched, "hash", "left")
         .join(of_whole, "whole_hash", "left")
-        .withColumn("found", F.coalesce("found_whole", "found"))
+        .withColumn("declared", F.when(F.col("declared").isNotNull(), F.struct(F.col("declared").alias("licence"), F.lit(1.0).alias("cosine"))))
+        .withColumn("found", F.coalesce("declared", "found_whole", "found"))
     )
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
