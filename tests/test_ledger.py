@@ -186,3 +186,11 @@ def test_create_tables_keeps_existing_rows(spark, store, scratch):
     assert counts(store) == (7, 7, 7)
     described = store.describe().collect()
     assert [r.column_name for r in described if r.table_name == "address_delivery_metadata"][0] == "delivery_id"
+
+
+def test_a_run_after_a_rollback_on_the_same_day_has_its_own_time(spark, store, scratch):
+    run(spark, store, scratch, golden_participants(), golden_questionnaire(), FIRST)
+    store.delete_delivery("DELIVERY_20250201")
+    again = run(spark, store, scratch, golden_participants(), golden_questionnaire(), LATER_SAME_DAY)
+    assert {r.delivery_date for r in again.collect()} == {LATER_SAME_DAY.replace(tzinfo=None)}
+    assert counts(store) == (7, 7, 7)

@@ -99,14 +99,16 @@ def _current_ids(current: DataFrame) -> list[str]:
 
 
 def _unfinished_run_time(store: LedgerStore, delivery_id: str) -> dt.datetime | None:
-    """When the run began that left rows of this id in the current table but not yet in the metadata.
+    """When the run began that recorded rows of this id in the history but not yet in the metadata.
 
     Repeated under its own time, the run yields the rows it already recorded, and none twice.
+    A run that was rolled back has left no history, so the next one takes its own time.
     """
+    recorded = store.history().where(F.col("delivery_id") == delivery_id).select("delivery_date").distinct()
     current = store.current()
-    if not {"delivery_date", "address_hash"} <= set(current.columns):
+    if recorded.isEmpty() or not {"delivery_date", "address_hash"} <= set(current.columns):
         return None
-    started = current.where(F.col("delivery_id") == delivery_id)
+    started = current.where(F.col("delivery_id") == delivery_id).join(recorded, "delivery_date", "left_semi")
     if started.isEmpty():
         return None
     open_rows = store.missing_rows(store.metadata_table, started)

@@ -11,10 +11,10 @@ can set them with ``--conf``:
   default DELIVERY_20250101. For reports, '' means all deliveries.
 
 The tables folder is only read. Jobs that write (runs, appends, rollbacks,
-exports, streams) first copy the ledgers they change into a fresh ledger database
-under the session's shared checkpoint folder and return what they wrote, read
-back. A deployment opens :class:`~waymark.sources.ledger.LedgerStore` over its
-long-lived catalog tables and calls :mod:`waymark.plans.delivery_run` directly.
+exports, streams) keep what they change in a fresh ledger database under the
+session's shared checkpoint folder, beside the given ledgers, and return what they
+wrote, read back. Deliveries on lasting ledgers are made by
+:func:`waymark.plans.delivery_run.deliver`, or ``python -m waymark deliver``.
 """
 
 from __future__ import annotations
@@ -102,18 +102,10 @@ def _try_read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | No
 
 
 def _store(spark: SparkSession, tables_dir: str, tables=(S.METADATA_TABLE, S.HISTORY_TABLE, S.CURRENT_TABLE)):
-    """A fresh ledger database under the shared folder holding copies of ``tables``."""
+    """A fresh ledger database under the shared folder that stands on the given ``tables``, read in place."""
     workspace = new_workspace(spark, "ledger")
-    # This copy serves one job. Bucketing it would sort the whole copy to save a single
-    # shuffle; bucketing pays off on a long-lived ledger that every run reads.
-    store = LedgerStore.open(
-        spark, f"waymark_{uuid.uuid4().hex[:12]}", os.path.join(workspace, "tables"), fingerprint_buckets=0
-    )
-    for name in tables:
-        df = _try_read(spark, tables_dir, name)
-        if df is None:
-            continue
-        store.adopt(name, df)
+    given = {name: df for name in tables if (df := _try_read(spark, tables_dir, name)) is not None}
+    store = LedgerStore.open(spark, f"waymark_{uuid.uuid4().hex[:12]}", os.path.join(workspace, "tables"), given=given)
     store.create_tables()
     return store, workspace
 
@@ -265,7 +257,7 @@ def new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace a copy of the current delivery table with the new rows; returns it read back."""
+    """Replace the current delivery table with the new rows; returns it read back."""
     store, _ = _store(spark, tables_dir, tables=(S.CURRENT_TABLE,))
     return RUN.find_new_addresses(
         store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir),
@@ -275,7 +267,7 @@ def replace_current_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- ledgers ------------------------------------------------------------------------
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ensure the three ledger tables exist (copies of those given) and describe their columns."""
+    """Ensure the three ledger tables exist and describe their columns."""
     store, _ = _store(spark, tables_dir)
     store.create_tables()
     return store.describe()
@@ -288,34 +280,34 @@ def conform_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append to a copy of the metadata ledger the current rows it lacks; returns the appended rows."""
+    """Append to the metadata ledger the current rows it lacks; returns the appended rows."""
     store, _ = _store(spark, tables_dir, tables=(S.METADATA_TABLE, S.CURRENT_TABLE))
     appended = store.append_missing(store.metadata_table, store.current())
     return appended.select(*store.metadata().columns)
 
 
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append to a copy of the history ledger the current rows it lacks; returns the appended rows."""
+    """Append to the history ledger the current rows it lacks; returns the appended rows."""
     store, _ = _store(spark, tables_dir, tables=(S.HISTORY_TABLE, S.CURRENT_TABLE))
     appended = store.append_missing(store.history_table, store.current())
     return appended.select(*store.history().columns)
 
 
 def record_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring copies of both ledgers up to date with the current delivery; returns what was appended."""
+    """Bring both ledgers up to date with the current delivery; returns what was appended."""
     store, _ = _store(spark, tables_dir)
     return RUN.record_delivery(store)
 
 
 def delete_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roll back one delivery in a copy of the ledgers; returns the metadata afterwards."""
+    """Roll back one delivery; returns the metadata afterwards."""
     store, _ = _store(spark, tables_dir, tables=(S.METADATA_TABLE, S.HISTORY_TABLE))
     store.delete_delivery(chosen_delivery(spark))
     return store.metadata()
 
 
 def rollback_and_redeliver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roll back the chosen delivery in copies of the ledgers, then find new addresses again."""
+    """Roll back the chosen delivery, then find new addresses again."""
     store, _ = _store(spark, tables_dir)
     return RUN.rollback_and_redeliver(
         store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir),
@@ -324,7 +316,7 @@ def rollback_and_redeliver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A full delivery run against copies of the ledgers; returns the delivered rows."""
+    """A full delivery run on the given ledgers; returns the delivered rows."""
     store, workspace = _store(spark, tables_dir)
     return RUN.run_delivery(
         store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir),

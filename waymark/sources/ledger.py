@@ -10,22 +10,37 @@ Three tables record what was delivered:
   every run, also with no rows.
 
 Metadata and history are partitioned by ``delivery_id``: rolling back a delivery
-drops one partition, and every report or export for one delivery reads only its
+empties one partition, and every report or export for one delivery reads only its
 partition. The partition column is stored last by Spark; reads put every column
 back in its documented place.
+
+A store with a location keeps each table in a folder of its own there. A later
+program finds the tables again by opening the same location, also where the
+catalog lives only as long as the program does.
+
+A store can also stand on ledgers given as DataFrames, which are read in place and
+never changed. Its own tables then hold only what was added, and the ids of given
+deliveries that were removed or rewritten since.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waymark import schema as S
+from waymark.functions.sql_text import text
 from waymark.operators.conform import conform_to_schema, missing_copies
 
+# Deliveries of given ledgers that were removed or rewritten.
+WITHDRAWN = "withdrawn_deliveries"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
@@ -45,6 +60,16 @@ def rebalanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "delivery_id")
 
 
+def _stored_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema of a table folder written earlier; None if it has no files."""
+    try:
+        fields = spark.read.parquet(folder).schema.fields
+    except AnalysisException:
+        return None
+    # Partition values are read back from folder names, which must not turn ids into numbers.
+    return T.StructType([T.StructField(f.name, T.StringType()) if f.name == "delivery_id" else f for f in fields])
+
+
 def logical_order(df: DataFrame, documented) -> DataFrame:
     """Documented columns first, in documented order, then any others as stored."""
     present = set(df.columns)
@@ -64,6 +89,8 @@ class LedgerStore:
     current_table: str = S.CURRENT_TABLE
     # Buckets of the metadata ledger by fingerprint; 0 leaves it unbucketed.
     fingerprint_buckets: int = 0
+    location: str | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     # -- naming -------------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -81,50 +108,78 @@ class LedgerStore:
     # -- setup --------------------------------------------------------------------
     @classmethod
     def open(
-        cls, spark: SparkSession, database: str, location: str | None = None, fingerprint_buckets: int = 0
+        cls,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        fingerprint_buckets: int = 0,
+        given: Mapping[str, DataFrame] | None = None,
     ) -> "LedgerStore":
-        """Open a ledger database, creating it (at ``location`` if given) when absent.
+        """Open a ledger database, creating it when absent, with the tables found at ``location``.
 
         With ``fingerprint_buckets`` a metadata ledger created by this store is bucketed by
         fingerprint, so finding new addresses shuffles only the address view. Every append
         then writes a file for each bucket, which suits few, large deliveries. By default the
         ledger has no buckets and a delivery adds few files.
+
+        ``given`` maps table names to ledgers that are only read. Such a store serves one job:
+        what it adds is of use only together with the same given tables.
         """
-        if location:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{location}'")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-        return cls(spark, database, fingerprint_buckets=fingerprint_buckets)
+        place = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{place}")
+        store = cls(spark, database, fingerprint_buckets=fingerprint_buckets, location=location, given=given or {})
+        if location and not given:
+            for table in store.tables:
+                schema = None if store.exists(table) else _stored_schema(spark, store._folder(table))
+                if schema:
+                    store._create(table, schema)
+                    if store.tables[table][3]:
+                        spark.sql(f"MSCK REPAIR TABLE {_quote(store.name(table))}")
+        return store
+
+    def _folder(self, table: str) -> str:
+        return f"{self.location.rstrip('/')}/{table}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
+    def _create(self, table: str, schema: T.StructType) -> None:
+        layout = " PARTITIONED BY (delivery_id)" if self.tables[table][3] else ""
+        if table == self.metadata_table and self.fingerprint_buckets:
+            layout += f" CLUSTERED BY (address_hash) INTO {self.fingerprint_buckets} BUCKETS"
+        if self.location:
+            layout += f" LOCATION '{self._folder(table)}'"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(self.name(table))} ({_ddl(schema)}) USING parquet{layout}")
+
     def create_tables(self) -> None:
         """Create each missing table empty with its documented columns; keep existing ones."""
-        for table, (qualified, _, schema, partitioned) in self.tables.items():
-            if self.exists(table):
-                continue
-            layout = " PARTITIONED BY (delivery_id)" if partitioned else ""
-            if table == self.metadata_table and self.fingerprint_buckets:
-                layout += f" CLUSTERED BY (address_hash) INTO {self.fingerprint_buckets} BUCKETS"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(qualified)} ({_ddl(schema)}) USING parquet{layout}")
+        for table, (_, _, schema, partitioned) in self.tables.items():
+            if table in self.given and not partitioned:
+                continue  # the given rows stay current until a run replaces them
+            if not self.exists(table):
+                self._create(table, self.given[table].schema if table in self.given else schema)
 
-    def adopt(self, table: str, rows: DataFrame) -> None:
-        """Create a missing ledger table holding ``rows``, with their columns and this store's layout."""
-        qualified = self.name(table)
-        if table == self.current_table:
-            rows.write.format("parquet").saveAsTable(qualified)
+    def start_from(self, ledgers: Mapping[str, DataFrame]) -> None:
+        """Copy existing ledgers into a store that holds none yet; safe to repeat after a failure.
+
+        The current delivery comes last, and its table tells that the copy is complete.
+        """
+        if self.exists(self.current_table):
             return
-        writer = rebalanced(rows).write.format("parquet").partitionBy("delivery_id")
-        if table == self.metadata_table and self.fingerprint_buckets:
-            writer = writer.bucketBy(self.fingerprint_buckets, "address_hash")
-        writer.saveAsTable(qualified)
+        for table in (self.metadata_table, self.history_table):
+            if table in ledgers:
+                if not self.exists(table):
+                    self._create(table, ledgers[table].schema)
+                self._insert(table, ledgers[table], overwrite=True)
+        if self.current_table in ledgers:
+            self.replace_current(ledgers[self.current_table])
+        self.create_tables()
 
     def describe(self) -> DataFrame:
         """One row per column of each table: table_name, position, column_name, data_type."""
         described = []
         for table, (_, documented, _, _) in self.tables.items():
-            if not self.exists(table):
+            if not self.exists(table) and table not in self.given:
                 continue
             df = self._read(table)
             for i, f in enumerate(df.schema.fields, start=1):
@@ -133,17 +188,19 @@ class LedgerStore:
             described, "table_name string, position int, column_name string, data_type string"
         )
 
-    def seed(self, metadata: DataFrame, history: DataFrame, current: DataFrame) -> None:
-        """Fill an empty store from existing ledger tables (for example, another copy)."""
-        self.create_tables()
-        self._append(self.metadata_table, metadata)
-        self._append(self.history_table, history)
-        self.replace_current(current)
-
     # -- reading ------------------------------------------------------------------
     def _read(self, table: str) -> DataFrame:
-        qualified, documented, _, _ = self.tables[table]
-        return logical_order(self.spark.table(qualified), documented)
+        qualified, documented, _, partitioned = self.tables[table]
+        if table not in self.given or (not partitioned and self.exists(table)):
+            return logical_order(self.spark.table(qualified), documented)
+        rows = self.given[table]
+        if partitioned:
+            if self.exists(WITHDRAWN):
+                withdrawn = self.spark.table(self.name(WITHDRAWN)).where(F.col("table_name") == table)
+                rows = rows.join(withdrawn.select("delivery_id"), "delivery_id", "left_anti").select(*rows.columns)
+            if self.exists(table):
+                rows = rows.unionByName(self.spark.table(qualified))
+        return logical_order(rows, documented)
 
     def metadata(self) -> DataFrame:
         return self._read(self.metadata_table)
@@ -155,10 +212,20 @@ class LedgerStore:
         return self._read(self.current_table)
 
     # -- writing ------------------------------------------------------------------
-    def _append(self, table: str, rows: DataFrame) -> None:
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
+        """Add rows to a partitioned ledger, or replace the deliveries that they belong to."""
         qualified = self.name(table)
         stored = self.spark.table(qualified).columns
-        rebalanced(rows.select(*stored)).write.insertInto(qualified)
+        writer = rebalanced(rows.select(*stored)).write.option("partitionOverwriteMode", "dynamic")
+        writer.insertInto(qualified, overwrite=overwrite)
+        self.spark.catalog.refreshTable(qualified)
+
+    def _withdraw(self, table: str, delivery_ids: DataFrame) -> None:
+        """From now on ignore the given ledger's rows of some deliveries."""
+        if table in self.given:
+            place = {"path": self._folder(WITHDRAWN)} if self.location else {}
+            ids = delivery_ids.select(F.lit(table).alias("table_name"), "delivery_id")
+            ids.coalesce(1).write.mode("append").format("parquet").options(**place).saveAsTable(self.name(WITHDRAWN))
 
     def replace_current(self, rows: DataFrame) -> DataFrame:
         """Replace the current delivery with ``rows`` (emptying it when there are none).
@@ -166,7 +233,8 @@ class LedgerStore:
         Returns the stored rows read back: later steps must read this snapshot, not
         the lazy query, whose result would change once the ledgers are appended to.
         """
-        rows.write.mode("overwrite").format("parquet").saveAsTable(self.name(self.current_table))
+        place = {"path": self._folder(self.current_table)} if self.location else {}
+        rows.write.mode("overwrite").format("parquet").options(**place).saveAsTable(self.name(self.current_table))
         self.spark.catalog.refreshTable(self.name(self.current_table))
         return self.current()
 
@@ -200,21 +268,60 @@ class LedgerStore:
         those written even though the ledger changes underneath the query.
         """
         missing = self.missing_rows(table, current).checkpoint(eager=True)
-        qualified, _, _, _ = self.tables[table]
-        stored = self.spark.table(qualified).columns
-        rebalanced(missing.select(*stored)).write.insertInto(qualified)
-        self.spark.catalog.refreshTable(qualified)
+        self._insert(table, missing)
         return missing
 
+    def _empty_partition(self, table: str, delivery_id: str) -> None:
+        qualified = _quote(self.name(table))
+        fields = [f for f in self.spark.table(self.name(table)).schema.fields if f.name != "delivery_id"]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        partition = f"PARTITION (delivery_id = {text(delivery_id)})"
+        if not self.spark.sql(f"SHOW PARTITIONS {qualified} {partition}").isEmpty():
+            # This removes the files; dropping a partition leaves those of a table with a location.
+            self.spark.sql(f"INSERT OVERWRITE TABLE {qualified} {partition} SELECT {nothing} WHERE false")
+            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {partition}")
+            self.spark.catalog.refreshTable(self.name(table))
+
     def delete_delivery(self, delivery_id: str) -> None:
         """Remove one delivery from metadata and history. An unknown id changes nothing.
 
         The current table and exported files are left alone.
         """
         for table in (self.metadata_table, self.history_table):
-            qualified = self.name(table)
-            self.spark.sql(
-                f"ALTER TABLE {_quote(qualified)} DROP IF EXISTS PARTITION (delivery_id = :delivery_id)",
-                args={"delivery_id": delivery_id},
+            if self.exists(table):
+                self._empty_partition(table, delivery_id)
+            self._withdraw(table, self.spark.createDataFrame([(delivery_id,)], "delivery_id string"))
+
+    def remove_people(self, people: DataFrame) -> DataFrame:
+        """Erase all rows of some people (``Connect_ID``) from the three tables.
+
+        Only deliveries that hold such rows are written anew; the files of all others stay.
+        Returns per table and delivery ``removed_rows``, ``kept_rows`` and ``removed_people``.
+        """
+        self.create_tables()
+        people = people.select("Connect_ID").distinct()
+        reports = []
+        for table, (_, _, _, partitioned) in self.tables.items():
+            rows = self._read(table)
+            gone = people.withColumn("_gone", F.lit(True))
+            marked = rows.join(gone, "Connect_ID", "left").select(*rows.columns, F.col("_gone").isNotNull().alias("_gone"))
+            report = marked.groupBy("delivery_id").agg(
+                F.count_if("_gone").alias("removed_rows"),
+                F.count_if(~F.col("_gone")).alias("kept_rows"),
+                F.count_distinct(F.when(F.col("_gone"), F.col("Connect_ID"))).alias("removed_people"),
             )
-            self.spark.catalog.refreshTable(qualified)
+            report = report.select(F.lit(table).alias("table_name"), "*").checkpoint()
+            reports.append(report)
+            hit = report.where("removed_rows > 0").select("delivery_id")
+            if hit.isEmpty():
+                continue
+            kept = marked.where(~F.col("_gone")).drop("_gone")
+            if not partitioned:
+                # Stored before its table is overwritten.
+                self.replace_current(kept.checkpoint())
+                continue
+            self._insert(table, kept.join(hit, "delivery_id", "left_semi"), overwrite=True)
+            for row in report.where("kept_rows = 0").select("delivery_id").collect():
+                self._empty_partition(table, row.delivery_id)
+            self._withdraw(table, hit)
+        return reduce(DataFrame.unionByName, reports)
