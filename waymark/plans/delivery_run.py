@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,12 +31,16 @@ from waymark.sources.ledger import LedgerStore
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_VIEW = "addresses_all"
+
 
 def publish_address_view(
-    participants: DataFrame, questionnaire: DataFrame, as_of: dt.datetime, name: str = "address_view"
-) -> None:
-    """Make today's addresses of everyone eligible available to SQL under a name, for this session."""
-    address_view(participants, questionnaire, as_of).createOrReplaceTempView(name)
+    participants: DataFrame, questionnaire: DataFrame, as_of: dt.datetime, slots=SL.QUESTIONNAIRE_SLOTS
+) -> DataFrame:
+    """Make today's addresses of everyone eligible available to the session's SQL as ``addresses_all``."""
+    view = address_view(participants, questionnaire, as_of, slots)
+    view.createOrReplaceTempView(PUBLISHED_VIEW)
+    return view.sparkSession.table(PUBLISHED_VIEW)
 
 
 def find_new_addresses(
@@ -127,6 +133,8 @@ def run_delivery(
 ) -> DataFrame:
     """One full run. Returns the new rows as stored in the current delivery table.
 
+    The address view is published as ``addresses_all``.
+
     With no new rows the current table is emptied and nothing else happens. Rows
     already recorded under the run's id (a retry, or an earlier run the same day)
     are not recorded again: a retry, however late, takes the time of the run it repeats, and the export holds every row of the id.
@@ -135,6 +143,7 @@ def run_delivery(
     delivery_id = delivery_id_of(as_of)
     store.create_tables()
     as_of = _unfinished_run_time(store, delivery_id) or as_of
+    publish_address_view(participants, questionnaire, as_of, slots)
     current = find_new_addresses(store, participants, questionnaire, as_of, delivery_id, slots)
     if current.isEmpty():
         log.info("no new addresses for %s", delivery_id)
@@ -147,6 +156,30 @@ def run_delivery(
     return current
 
 
+def deliver(
+    participants: DataFrame,
+    questionnaire: DataFrame,
+    location: str,
+    as_of: dt.datetime | None = None,
+    start_from: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Make a delivery on the lasting ledgers in the folder ``location``, for a scheduler to call.
+
+    The ledgers begin as copies of ``start_from``, or empty, and each run finds what earlier
+    programs left there. Exports and reports go to folders beside them. Without ``as_of`` the
+    run takes the current time. Returns one row about the run.
+    """
+    spark = participants.sparkSession
+    as_of = as_utc(as_of or dt.datetime.now(dt.timezone.utc))
+    location = location.rstrip("/")
+    # The name is new each time, since all that lasts is in the folder.
+    store = LedgerStore.open(spark, f"deliveries_{uuid.uuid4().hex[:12]}", f"{location}/ledgers")
+    store.start_from(start_from or {})
+    new = run_delivery(store, participants, questionnaire, as_of, f"{location}/exports", f"{location}/reports")
+    row = (as_of, delivery_id_of(as_of), spark.table(PUBLISHED_VIEW).count(), new.count(), store.metadata().count())
+    return spark.createDataFrame([row], "as_of timestamp, delivery_id string, view_rows bigint, new_rows bigint, metadata_rows bigint")
+
+
 def resume_delivery(store: LedgerStore, export_root: str, report_root: str) -> DataFrame:
     """Finish a stopped run from its saved current table, without rebuilding the view.
 

@@ -36,12 +36,15 @@ from waymark.functions.text import blank_to_null as clean_value
 from waymark.operators import conform as CF
 from waymark.operators import delivery as DL
 from waymark.operators import eligibility as EL
+from waymark.operators import pending as PE
+from waymark.operators import places as PL
 from waymark.operators import profile as PR
 from waymark.operators import quality as QA
 from waymark.operators import questionnaire as QN
 from waymark.operators import reports as RP
 from waymark.operators import standardize as ST
 from waymark.plans import delivery_run as RUN
+from waymark.plans import upkeep as UP
 from waymark.sources import csv_export as CSV
 from waymark.sources import inputs as IN
 from waymark.sources.ledger import LedgerStore
@@ -247,6 +250,11 @@ def pending_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.pending_by_source(_new_rows(spark, tables_dir))
 
 
+def new_address_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each address of the next run would be sent, compared with earlier deliveries. Writes nothing."""
+    return PE.new_address_reasons(_new_rows(spark, tables_dir), IN.read_history(spark, tables_dir))
+
+
 def new_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undelivered view rows made the current delivery; returns the stored rows."""
     store, _ = _store(spark, tables_dir, tables=())
@@ -330,6 +338,38 @@ def resume_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RUN.resume_delivery(store, os.path.join(workspace, "exports"), os.path.join(workspace, "reports"))
 
 
+def lasting_delivery(spark: SparkSession, tables_dir: str, location: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """One delivery on the lasting ledgers at ``location``, which start from those given; without ``as_of``, now."""
+    new_workspace(spark, "delivery")  # sets up checkpoints
+    ledgers = (S.METADATA_TABLE, S.HISTORY_TABLE, S.CURRENT_TABLE)
+    given = {name: df for name in ledgers if (df := _try_read(spark, tables_dir, name)) is not None}
+    return RUN.deliver(IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir), location, as_of, given)
+
+
+def scheduled_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two scheduled deliveries, two weeks apart, on lasting ledgers that start from the given ones.
+
+    The second run opens the ledgers anew from their folder, as a later program does.
+    """
+    location = new_workspace(spark, "deliveries")
+    days = (dt.timedelta(), dt.timedelta(days=14))
+    return RUN.union_all([lasting_delivery(spark, tables_dir, location, run_as_of(spark) + later) for later in days])
+
+
+def repair_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore rows that only one ledger holds; returns them, and those whose address text is lost."""
+    store, _ = _store(spark, tables_dir)
+    return UP.repair_ledgers(
+        store, IN.read_participants(spark, tables_dir), IN.read_questionnaire(spark, tables_dir), run_as_of(spark)
+    )
+
+
+def purge_destroyed_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase people who asked for their data to be destroyed; returns what each table and delivery lost."""
+    store, _ = _store(spark, tables_dir)
+    return UP.purge_destroyed_participants(store, IN.read_participants(spark, tables_dir))
+
+
 # -- exports --------------------------------------------------------------------------
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export one delivery as CSV for the geocoder; returns the files read back."""
@@ -356,6 +396,31 @@ def order_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.orderBy(*[F.col(c).asc_nulls_last() for c in CSV.REVIEW_ORDER])
 
 
+# -- places -----------------------------------------------------------------------------
+def distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered address once, to geocode; also writes a table that links fingerprints to them."""
+    history = IN.read_history(spark, tables_dir)
+    PL.places_of_fingerprints(history).write.parquet(os.path.join(new_workspace(spark, "places"), "places_of_fingerprints"))
+    return PL.distinct_addresses(history)
+
+
+def shared_home_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People grouped by the delivered home addresses they share, directly or through others."""
+    new_workspace(spark, "homes")  # sets up checkpoints
+    return PL.shared_home_groups(IN.read_history(spark, tables_dir))
+
+
+def misspelled_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of delivered addresses in one zip code that are probably one, spelled in two ways."""
+    new_workspace(spark, "places")  # sets up checkpoints
+    return PL.misspelled_addresses(IN.read_history(spark, tables_dir))
+
+
+def address_at_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The physical profile address each delivered person had at each delivery."""
+    return PE.address_at_delivery(IN.read_history(spark, tables_dir), IN.read_participants(spark, tables_dir), run_as_of(spark))
+
+
 # -- reports --------------------------------------------------------------------------
 def filter_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History ledger rows of the chosen delivery (all rows for '')."""

@@ -38,8 +38,12 @@ from waymark import schema as S
 from waymark.functions.sql_text import text
 from waymark.operators.conform import conform_to_schema, missing_copies
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 # Deliveries of given ledgers that were removed or rewritten.
 WITHDRAWN = "withdrawn_deliveries"
+# Metadata rows whose address text is lost.
+UNRECOVERABLE = "unrecoverable_deliveries"
 
 
 def _quote(name: str) -> str:
@@ -215,9 +219,15 @@ class LedgerStore:
     def _insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add rows to a partitioned ledger, or replace the deliveries that they belong to."""
         qualified = self.name(table)
-        stored = self.spark.table(qualified).columns
-        writer = rebalanced(rows.select(*stored)).write.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(qualified, overwrite=overwrite)
+        rows = rebalanced(rows.select(*self.spark.table(qualified).columns))
+        # Only this mode leaves other deliveries alone and lets the rows come from the same table.
+        # The writer's own option doesn't reach tables of the catalog.
+        before = self.spark.conf.get(_OVERWRITE_MODE)
+        self.spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            rows.write.insertInto(qualified, overwrite=overwrite)
+        finally:
+            self.spark.conf.set(_OVERWRITE_MODE, before)
         self.spark.catalog.refreshTable(qualified)
 
     def _withdraw(self, table: str, delivery_ids: DataFrame) -> None:
@@ -233,11 +243,14 @@ class LedgerStore:
         Returns the stored rows read back: later steps must read this snapshot, not
         the lazy query, whose result would change once the ledgers are appended to.
         """
-        place = {"path": self._folder(self.current_table)} if self.location else {}
-        rows.write.mode("overwrite").format("parquet").options(**place).saveAsTable(self.name(self.current_table))
-        self.spark.catalog.refreshTable(self.name(self.current_table))
+        self._replace(self.current_table, rows)
         return self.current()
 
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        place = {"path": self._folder(table)} if self.location else {}
+        rows.write.mode("overwrite").format("parquet").options(**place).saveAsTable(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
     def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame) -> DataFrame:
         """The ledger's rows under the delivery ids of ``ids_from``, however many those are.
 
@@ -261,6 +274,14 @@ class LedgerStore:
         existing = self._rows_of_ids(ledger, current)
         return missing_copies(candidates, existing, target.names)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append rows to a ledger, shaped to its columns by name."""
+        self._insert(table, conform_to_schema(rows, self._read(table).schema))
+
+    def replace_unrecoverable(self, rows: DataFrame) -> None:
+        """Keep the metadata rows whose address text is lost in a table of their own."""
+        self._replace(UNRECOVERABLE, rows)
+
     def append_missing(self, table: str, current: DataFrame) -> DataFrame:
         """Append to a ledger the current rows it lacks; safe to repeat after a failure.
 
