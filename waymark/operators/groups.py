@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _followed(rows: DataFrame, column: str, steps: DataFrame) -> DataFrame:
+    """Replace the nodes of a column by those that ``steps`` (``node``, ``to``) lead to, if any."""
+    steps = steps.select(F.col("node").alias("_node"), F.col("to").alias("_to"))
+    found = rows.join(steps, F.col(column) == F.col("_node"), "left")
+    return found.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each node of the links (``a``, ``b``) with the smallest node of its group, as ``node`` and ``group_id``.
 
-    Every node follows a leader that isn't larger. In each round the leaders at both ends of a
-    link agree on the smaller one, and then each node follows its leader's leader. That halves
-    long chains, so the rounds grow slowly with their length. Leaders are combined before they
-    move, so a node with very many links is no burden.
+    In each round every node with smaller neighbours joins the smallest of them, the chains
+    this makes are shortened by half until all lead to their end, and nodes that joined are
+    merged. At least half of the linked nodes go in each round. Nodes are combined before they
+    move, so one with very many links is no burden.
     """
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
-    leaders = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("leader", F.col("node")).checkpoint()
-    while True:
-        at = leaders.select(F.col("node").alias("a"), F.col("leader").alias("of_a"))
-        ends = links.join(at, "a").join(at.toDF("b", "of_b"), "b").where("of_a <> of_b")
-        ends = ends.select(F.greatest("of_a", "of_b").alias("node"), F.least("of_a", "of_b").alias("better"))
-        # What a leader learns takes its followers along in the next step.
-        better = ends.groupBy("node").agg(F.min("better").alias("better")).checkpoint()
-        if better.isEmpty():
-            return leaders.withColumnRenamed("leader", "group_id")
-        agreed = leaders.join(better, "node", "left").select("node", F.least("leader", "better").alias("leader")).checkpoint()
-        ahead = agreed.select(F.col("node").alias("leader"), F.col("leader").alias("next"))
-        leaders = agreed.join(ahead, "leader").select("node", F.col("next").alias("leader")).checkpoint()
+    groups = links.select("a").union(links.select("b")).distinct().select(F.col("a").alias("node"), F.col("a").alias("group_id")).checkpoint()
+    while not links.isEmpty():
+        down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+        steps = down.groupBy("node").agg(F.min("to").alias("to")).checkpoint()
+        while not steps.join(steps.select(F.col("node").alias("to")), "to", "left_semi").isEmpty():
+            steps = _followed(steps, "to", steps).checkpoint()
+        groups = _followed(groups, "group_id", steps).checkpoint()
+        links = _followed(_followed(links, "a", steps), "b", steps).where("a <> b").distinct().checkpoint()
+    return groups

@@ -69,8 +69,7 @@ def shared_home_groups(history: DataFrame) -> DataFrame:
 def misspelled_addresses(history: DataFrame) -> DataFrame:
     """Pairs of addresses in one zip code that are one or two edits apart, house numbers being equal.
 
-    Cut in three, an address has at least one part that two edits leave as it was, moved by two
-    characters at most. So only addresses that share such a part are compared, within one zip
+    Cut in three, an address has at least one part that two edits leave as it was. So only addresses that share such a part are compared, within one zip
     code and with the same words that hold a digit.
     """
     rows = history.select(*place()).where("street IS NOT NULL AND zip_code IS NOT NULL").select(
@@ -86,10 +85,13 @@ def misspelled_addresses(history: DataFrame) -> DataFrame:
     shorter = own.withColumn("part", every_part).withColumn("base", F.col("size")).selectExpr(
         "zip", "numbers", "base", "part", f"substring(address, {starts} + 1, {ends} - {starts}) AS piece", "address AS other", "rows AS other_rows"
     )
+    # Some equal part has at most as many edits before it as there are parts there, and the rest after it.
+    # That bounds how far it can have moved.
+    added, left = F.col("size") - F.col("base"), F.lit(MOST_EDITS) - F.col("part")
     longer = (
         own.withColumn("part", every_part)
         .withColumn("base", F.explode(F.sequence(F.greatest(F.col("size") - MOST_EDITS, F.lit(1)), F.col("size"))))
-        .withColumn("moved", F.explode(F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))))
+        .withColumn("moved", F.explode(F.sequence(F.greatest(-F.col("part"), added - left), F.least("part", added + left))))
         .where(f"{starts} + moved >= 0 AND {ends} + moved <= size")
         .selectExpr("zip", "numbers", "base", "part", f"substring(address, {starts} + moved + 1, {ends} - {starts}) AS piece", "address", "rows", "size")
     )
