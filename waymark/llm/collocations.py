@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +46,11 @@ COUNTERS, MOST_PARTS = 1 << 17, 1 << 12
 #: The filter has 2 to this power bits, 16 MB. If it fills up, more rare n-grams are counted for nothing.
 FILTER_BITS = 27
 #: Texts are worked on in pieces of about so many bytes, and the numbers merged at once.
-PIECE_BYTES, MERGED = 4 << 20, 1 << 20
+PIECE_BYTES, MERGED = 2 << 20, 1 << 20
+#: A task adds up the counts of about so many phrases before it passes them on.
+ADDED_UP = 1 << 18
+#: Up to so many languages, their word counts are sent to every task.
+FEW_LANGUAGES = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE, _END = np.zeros(256, bool), np.zeros(256, bool)
@@ -165,33 +170,39 @@ def _survivors(key: tuple, batches: Iterator[pa.RecordBatch], part_bits: int, co
     yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "marks": [zlib.compress(np.packbits(marks).tobytes(), 1)]})
 
 
+def _count_rows(counts: dict[str, Counter]) -> pa.RecordBatch:
+    rows = [(lang, phrase, n) for lang, own in counts.items() for phrase, n in own.items()]
+    columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
+
+
 def _counted(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of each piece of text that pass the filter, and, with no phrase, all its words."""
+    """Count the n-grams that pass the filter and, with no phrase, all words."""
     passing = np.frombuffer(marks.value, np.uint8)
-    for batch in batches:
-        for piece in _texts(batch):
-            starts, ends, language, grams = _ngrams(*piece)
-            text, names = piece[0].tobytes(), piece[3]
-            totals = np.bincount(language, minlength=len(names))
-            rows = [(names[k], 0, None, int(n)) for k, n in enumerate(totals) if n]
-            before = None
-            for n, (first, keys) in enumerate(grams, 1):
-                if before is not None:  # both shorter n-grams inside a frequent one are frequent
-                    likely = before[first] & before[first + 1]
-                    first, keys = first[likely], keys[likely]
-                bit = keys >> np.uint64(64 - FILTER_BITS)
-                passed = (passing[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 == 1
-                first, keys = first[passed], keys[passed]
-                before = np.zeros(len(starts) + 1, bool)
-                before[first] = True
-                _, example, counts = np.unique(keys, return_index=True, return_counts=True)
-                for at, count in zip(first[example].tolist(), counts.tolist()):
-                    phrase = b" ".join(text[starts[at] : ends[at + n - 1]].lower().split()).decode()
-                    rows.append((names[language[at]], n, phrase, count))
-            kinds = (pa.string(), pa.int32(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["lang", "words", "phrase", "n"]
-            )
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for piece in (piece for batch in batches for piece in _texts(batch)):
+        starts, ends, language, grams = _ngrams(*piece)
+        text, names = piece[0].tobytes(), piece[3]
+        for name, n in zip(names, np.bincount(language, minlength=len(names)).tolist()):
+            if n:
+                counts[name][None] += n
+        before = None
+        for n, (first, keys) in enumerate(grams, 1):
+            if before is not None:  # both shorter n-grams inside a frequent one are frequent
+                likely = before[first] & before[first + 1]
+                first, keys = first[likely], keys[likely]
+            bit = keys >> np.uint64(64 - FILTER_BITS)
+            passed = (passing[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 == 1
+            first, keys = first[passed], keys[passed]
+            before = np.zeros(len(starts) + 1, bool)
+            before[first] = True
+            _, example, times = np.unique(keys, return_index=True, return_counts=True)
+            for at, count in zip(first[example].tolist(), times.tolist()):
+                counts[names[language[at]]][b" ".join(text[starts[at] : ends[at + n - 1]].lower().split())] += count
+        if sum(map(len, counts.values())) > ADDED_UP:
+            yield _count_rows(counts)
+            counts.clear()
+    yield _count_rows(counts)
 
 
 def frequent_phrases(
@@ -220,11 +231,11 @@ def frequent_phrases(
     summaries = texts.mapInArrow(functools.partial(_summaries, part_bits=part_bits), "part int, grams binary, counts binary")
     marked = summaries.groupBy("part").applyInArrow(merged, "part int, marks binary")
     marks = np.zeros((1 << part_bits, (1 << (FILTER_BITS - part_bits)) // 8), np.uint8)
-    for row in marked.toLocalIterator():
+    for row in marked.collect():  # never more than the filter holds
         marks[row.part] = np.frombuffer(zlib.decompress(row.marks), np.uint8)
     marks = spark.sparkContext.broadcast(marks.tobytes())
-    counts = texts.mapInArrow(functools.partial(_counted, marks=marks), "lang string, words int, phrase string, n bigint")
-    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(functools.partial(_counted, marks=marks), "lang string, phrase string, n bigint")
+    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return stored(counts.where(f"phrase is null or n >= {int(min_count)}"))
 
 
@@ -250,10 +261,13 @@ def collocations(
     """
     counts = frequent_phrases(documents, min_count, text, lang)
     known = counts.where("phrase is not null")
-    long = known.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), "words", F.split("phrase", " ").alias("own"))
+    long = known.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("own"))
+    long = long.withColumn("words", F.size("own")).where("words > 1")
     cuts = long.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     cuts = cuts.select("lang", "phrase", "a", "k", _part("own", F.lit(1), F.col("k")).alias("left"), _part("own", F.col("k") + 1, F.col("words")).alias("right"))
     totals = counts.where("phrase is null").select("lang", "n")
+    if totals.count() <= FEW_LANGUAGES:
+        totals = F.broadcast(totals)
     exact = lambda c: F.col(c).cast("decimal(18,0)")
     cuts = (
         cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
