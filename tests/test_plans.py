@@ -52,7 +52,7 @@ def test_delivery_filter_prunes_the_ledger_partitions(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     store = LedgerStore.open(spark, f"plans_{uuid.uuid4().hex[:10]}", os.path.join(scratch, "db"))
     store.create_tables()
-    store._append(store.history_table, IN.read_history(spark, tables))
+    store.append(store.history_table, IN.read_history(spark, tables))
     rows = R.filter_delivery(store.history(), "DELIVERY_20250101")
     text = _formatted(R.summary_overview(rows))
     assert "PartitionFilters: [isnotnull(delivery_id" in text and "DELIVERY_20250101" in text
@@ -71,7 +71,7 @@ def test_bucketed_ledger_is_not_shuffled_by_the_anti_join(spark, data_dir, scrat
     store = LedgerStore.open(spark, f"plans_{uuid.uuid4().hex[:10]}", os.path.join(scratch, "db"),
                              fingerprint_buckets=4)
     store.create_tables()
-    store._append(store.metadata_table, IN.read_metadata(spark, tables))
+    store.append(store.metadata_table, IN.read_metadata(spark, tables))
     view = address_view(IN.read_participants(spark, tables), IN.read_questionnaire(spark, tables), AS_OF)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -39,7 +39,7 @@ def test_stream_delivers_like_a_batch_run_across_restarts(spark, data_dir, scrat
     q_parts = _split(f"{tables}/questionnaire.parquet", q_dir, 3, order=[2, 1, 0])
     store = LedgerStore.open(spark, f"stream_{uuid.uuid4().hex[:10]}", os.path.join(scratch, "db"))
     store.create_tables()
-    store._append(store.metadata_table, IN.read_metadata(spark, tables))
+    store.append(store.metadata_table, IN.read_metadata(spark, tables))
     args = dict(store=store, delivery_id="DELIVERY_20251231", checkpoint=os.path.join(scratch, "checkpoint"),
                 output=os.path.join(scratch, "output"), snapshot_table=store.name("snapshot"))
 
