@@ -9,6 +9,7 @@ import uuid
 from waymark.operators import reports as R
 from waymark.operators.delivery import new_addresses
 from waymark.operators.standardize import address_view
+from waymark.plans import jobs
 from waymark.sources import inputs as IN
 from waymark.sources.ledger import LedgerStore
 
@@ -34,6 +35,11 @@ def test_view_scans_the_questionnaire_once_without_python(spark, data_dir):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_coverage_scans_the_questionnaire_once(spark, data_dir):
+    text = _formatted(jobs.eligible_coverage(spark, os.path.join(data_dir, "sf0.01")))
+    assert text.count("questionnaire.parquet") == 1
+
+
 def test_eligibility_filters_reach_the_participants_scan(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     view = address_view(IN.read_participants(spark, tables), IN.read_questionnaire(spark, tables), AS_OF)

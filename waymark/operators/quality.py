@@ -6,7 +6,6 @@ will be dropped or multiplied, which ledger rows disagree, who is still waiting.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,25 +207,25 @@ def eligible_without_address(participants: DataFrame, view: DataFrame) -> DataFr
     return eligible_ids(participants).join(with_address, "Connect_ID", "left_anti")
 
 
-def eligible_coverage(participants: DataFrame, view: DataFrame, metadata: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """One row: eligible people, people with addresses, delivered, new rows, people waiting."""
-    eligible = eligible_ids(participants)
-    delivered = eligible.join(metadata.select("Connect_ID").distinct(), "Connect_ID", "left_semi")
-    metrics = [
-        ("eligible_people", eligible.agg(F.count(F.lit(1)).alias("v"))),
-        ("people_with_addresses", view.agg(F.count_distinct("Connect_ID").alias("v"))),
-        ("people_delivered", delivered.agg(F.count(F.lit(1)).alias("v"))),
-        ("new_rows", new_rows.agg(F.count(F.lit(1)).alias("v"))),
-        ("people_waiting", new_rows.agg(F.count_distinct("Connect_ID").alias("v"))),
-    ]
-    long = reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("metric"), F.col("v").cast("bigint").alias("v")) for name, df in metrics],
+def eligible_coverage(participants: DataFrame, view: DataFrame, metadata: DataFrame) -> DataFrame:
+    """One row: eligible people, people with addresses, delivered, new rows, people waiting.
+
+    The view is worked out once. Its rows are counted per person and fingerprint before they
+    meet the delivered fingerprints, and per person before they meet the eligible people.
+    """
+    counted = view.groupBy("Connect_ID", "address_hash").agg(F.count(F.lit(1)).alias("rows"))
+    known = metadata.where("address_hash IS NOT NULL").select("address_hash").distinct().withColumn("known", F.lit(True))
+    new_rows = F.sum(F.when(F.col("known").isNull(), F.col("rows")).otherwise(0)).alias("new_rows")
+    with_addresses = counted.join(known, "address_hash", "left").groupBy("Connect_ID").agg(new_rows)
+    delivered = metadata.select("Connect_ID").distinct().withColumn("delivered", F.lit(True))
+    people = eligible_ids(participants).join(with_addresses, "Connect_ID", "left").join(delivered, "Connect_ID", "left")
+    return people.agg(
+        F.count(F.lit(1)).alias("eligible_people"),
+        F.count("new_rows").alias("people_with_addresses"),
+        F.count("delivered").alias("people_delivered"),
+        F.coalesce(F.sum("new_rows"), F.lit(0)).cast("bigint").alias("new_rows"),
+        F.count_if(F.col("new_rows") > 0).alias("people_waiting"),
     )
-    return long.agg(*[
-        F.coalesce(F.sum(F.when(F.col("metric") == name, F.col("v"))), F.lit(0)).cast("bigint").alias(name)
-        for name, _ in metrics
-    ])
 
 
 def pending_by_source(new_rows: DataFrame) -> DataFrame:

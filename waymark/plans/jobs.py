@@ -551,11 +551,9 @@ def eligible_without_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eligible_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: eligible people, people with addresses, delivered, new rows, people waiting."""
-    view = _view(spark, tables_dir)
-    as_of = run_as_of(spark)
-    metadata = IN.read_metadata(spark, tables_dir)
-    new_rows = DL.new_addresses(view, metadata, TM.delivery_id_of(as_of), as_of)
-    return QA.eligible_coverage(IN.read_participants(spark, tables_dir), view, metadata, new_rows)
+    return QA.eligible_coverage(
+        IN.read_participants(spark, tables_dir), _view(spark, tables_dir), IN.read_metadata(spark, tables_dir)
+    )
 
 
 def fingerprint_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -251,15 +251,19 @@ class LedgerStore:
         rows.write.mode("overwrite").format("parquet").options(**place).saveAsTable(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
 
-    def _rows_of_ids(self, ledger: DataFrame, ids_from: DataFrame) -> DataFrame:
-        """The ledger's rows under the delivery ids of ``ids_from``, however many those are.
+    def _rows_of_runs(self, ledger: DataFrame, rows: DataFrame) -> DataFrame:
+        """The ledger's rows that can equal some of ``rows``: those of the same deliveries and run times.
 
-        The smallest and largest id prune the ledger's partitions.
+        The smallest and largest id prune the ledger's partitions, the run times its files. So a
+        stream that adds to one delivery again and again doesn't read all of it each time.
         """
-        ids = ids_from.select("delivery_id")
-        least, most = ids.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        time = F.unix_micros("delivery_date") if "delivery_date" in rows.columns else F.lit(None)
+        least, most, first, last = rows.agg(F.min("delivery_id"), F.max("delivery_id"), F.min(time), F.max(time)).first()
         near = ledger.where(F.col("delivery_id").between(F.lit(least), F.lit(most)))
-        return near.join(ids.distinct(), "delivery_id", "left_semi")
+        if first is not None:
+            during = F.col("delivery_date").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            near = near.where(during | F.col("delivery_date").isNull())
+        return near.join(rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
 
     def missing_rows(self, table: str, current: DataFrame) -> DataFrame:
         """Current rows a ledger still lacks under their delivery id, counted as a multiset.
@@ -271,7 +275,7 @@ class LedgerStore:
         target = ledger.schema
         passengers = [c for c in current.columns if c not in set(target.names)]
         candidates = conform_to_schema(current, target, keep=passengers)
-        existing = self._rows_of_ids(ledger, current)
+        existing = self._rows_of_runs(ledger, current)
         return missing_copies(candidates, existing, target.names)
 
     def append(self, table: str, rows: DataFrame) -> None:
