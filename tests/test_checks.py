@@ -152,7 +152,7 @@ def test_new_addresses_and_coverage(spark, tables):
     assert_same_rows(new_df, expected)
     people = brute.rows(f"{tables}/participants.parquet")
     eligible = {str(p["Connect_ID"]) for p in people if brute.eligible(p)}
-    coverage = Q.eligible_coverage(IN.read_participants(spark, tables), view, IN.read_metadata(spark, tables), new_df)
+    coverage = Q.eligible_coverage(IN.read_participants(spark, tables), view, IN.read_metadata(spark, tables))
     assert coverage.collect()[0].asDict() == {
         "eligible_people": len(eligible),
         "people_with_addresses": len({r["Connect_ID"] for r in view_rows}),
