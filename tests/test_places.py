@@ -135,6 +135,12 @@ def test_misspellings_of_made_up_addresses(spark):
     assert_same_rows(places.misspelled_addresses(frame), misspelled(rows))
 
 
+def test_cut_addresses_are_not_broadcast(spark, data_dir):
+    """They take far more room than the files that their size is estimated from."""
+    found = jobs.misspelled_addresses(spark, os.path.join(data_dir, "sf0.01"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_address_reasons(spark, tables):
     delivered = {r["address_hash"] for r in brute.rows(f"{tables}/{S.METADATA_TABLE}.parquet")}
     earlier = collections.defaultdict(list)

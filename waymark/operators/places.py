@@ -70,7 +70,7 @@ def misspelled_addresses(history: DataFrame) -> DataFrame:
     """Pairs of addresses in one zip code that are one or two edits apart, house numbers being equal.
 
     Cut in three, an address has at least one part that two edits leave as it was. So only addresses that share such a part are compared, within one zip
-    code and with the same words that hold a digit.
+    code and with the same words that hold a digit. Addresses that are alone with those are left out before they are cut.
     """
     rows = history.select(*place()).where("street IS NOT NULL AND zip_code IS NOT NULL").select(
         F.substring("zip_code", 1, 5).alias("zip"), joined_text(*map(F.col, ("street", "unit", "city", "state"))).alias("address")
@@ -78,6 +78,9 @@ def misspelled_addresses(history: DataFrame) -> DataFrame:
     counted = rows.groupBy("zip", "address").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     numbers = F.array_join(F.filter(F.split("address", " "), lambda word: word.rlike("[0-9]")), " ")
     own = counted.select("zip", "address", "rows", numbers.alias("numbers"), F.length("address").alias("size"))
+    # Sizes are estimated from the files, which hold far less than the rows made here. The hints keep those from being broadcast.
+    several = own.groupBy("zip", "numbers").agg(F.count(F.lit(1)).alias("addresses")).where("addresses > 1")
+    own = own.join(several.hint("merge"), ["zip", "numbers"], "left_semi").checkpoint()
     parts = MOST_EDITS + 1
     starts = f"CAST(floor(part * base / {parts}) AS INT)"
     ends = f"CAST(floor((part + 1) * base / {parts}) AS INT)"
@@ -95,7 +98,7 @@ def misspelled_addresses(history: DataFrame) -> DataFrame:
         .where(f"{starts} + moved >= 0 AND {ends} + moved <= size")
         .selectExpr("zip", "numbers", "base", "part", f"substring(address, {starts} + moved + 1, {ends} - {starts}) AS piece", "address", "rows", "size")
     )
-    pairs = longer.join(shorter, ["zip", "numbers", "base", "part", "piece"]).where("base < size OR address > other")
+    pairs = longer.join(shorter.hint("merge"), ["zip", "numbers", "base", "part", "piece"]).where("base < size OR address > other")
     pairs = pairs.withColumn("edits", F.levenshtein("address", "other", MOST_EDITS).cast("bigint")).where("edits > 0").dropDuplicates(
         ["zip", "address", "other"]
     )
