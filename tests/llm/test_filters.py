@@ -7,6 +7,7 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,45 @@ def test_revisions_of_revisions_stay_one_group(spark):
     assert {r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()} == {0}
 
 
+def test_texts_that_are_nearly_near_copies_are_not_all_compared(spark, monkeypatch):
+    """Made-up versions of one text, about 0.7 like each other; every tenth has a near copy."""
+    luck = random.Random(3)
+    text = [f"w{luck.randrange(5000)}" for _ in range(300)]
+    versions = []
+    for k in range(300):
+        version = list(text)
+        for _ in range(6):
+            version[luck.randrange(300)] = f"v{luck.randrange(5000)}"
+        versions.append(version)
+        if k % 10 == 0:
+            versions.append([*version[:-1], "end"])
+    documents = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(versions)], "doc_id bigint, text string")
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    groups = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    assert all(groups[k] == groups[k + 1] for k in range(0, 330, 11))
+    assert sum(compared) < 5 * len(versions)
+
+
+def test_odd_sketches_never_tell_alike_texts_apart():
+    """Random weighted sets, also with many repeats."""
+    luck = np.random.default_rng(5)
+    seen = 0
+    for _ in range(3000):
+        own = luck.integers(0, 1 << 44, luck.integers(1, 60), np.uint64)
+        weights = luck.choice([1, 1, 1, 2, 9], len(own))
+        other = np.where(luck.random(len(own)) < luck.choice([0, 0.05, 0.1]), luck.integers(0, 1 << 44, len(own), np.uint64), own)
+        changed = np.where(luck.random(len(own)) < 0.1, luck.integers(1, 9, len(own)), weights)
+        a, b = ((np.sort(x), w[np.argsort(x)]) for x, w in ((own, weights), (other, changed)))
+        like = near_duplicates.likeness(a, b)
+        x, y = (near_duplicates.odd_sketches(np.zeros(len(own), np.int64), *s, 1)[0] for s in (a, b))
+        apart = int(np.bitwise_count((x[:-2] ^ y[:-2]).view(np.uint64)).sum())
+        if abs(x[-1] - y[-1]) <= min(x[-2], y[-2]):
+            assert apart <= near_duplicates.most_apart(*map(float, (*x[-2:], *y[-2:])), like) + 0.001
+        seen += 0.8 <= like < 1
+    assert seen > 300
+
+
 def test_mix_meets_its_targets(spark, folder):
     rows = mixture.source_mixture(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source"), "doc_id").collect()
     assert all(r.taken in (0, r.size, 2 * r.size) for r in rows)

@@ -14,8 +14,9 @@ Texts are compared whole, first each with the most central text it shares a buck
 one that shares buckets with most others. A bucket whose members all belong to one group by
 then is done, so copies by the thousand cost about one comparison each. In the others, every
 text meets all members of other groups, those that are settled among themselves included, as
-a text may be like only one of them. Bits of the signatures tell first which pairs can be
-alike. Texts meet the closest member of each other group before the rest, which joins most
+a text may be like only one of them. Odd sketches of their shingles and bits of the
+signatures tell first which pairs can be alike, so many texts that are nearly near copies of
+each other cost few comparisons. Texts meet the closest member of each other group before the rest, which joins most
 groups. Large buckets are dealt in parts, so that none is gathered in one task.
 """
 
@@ -45,8 +46,10 @@ SALTS = 32
 PART_MEMBERS = 500
 
 #: Two bits of each register are kept to estimate likeness with before texts are compared. Texts
-#: of similarity 0.8 differ in 24 of them, give or take 5.6, and in more than this once in 700 pairs.
-MOST_DIFFERENT_BITS = 41
+#: of similarity 0.8 differ in 24 of them, give or take 5.6, and in more than this less than once in a million pairs.
+MOST_DIFFERENT_BITS = 55
+#: So many 64-bit numbers hold these bits, and so many the odd sketch that follows them.
+REGISTER_NUMBERS, ODD_NUMBERS = 4, 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -119,14 +122,42 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return registers.reshape(texts, REGISTERS)
 
 
+def odd_sketches(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, which of 1024 bits an odd number of its distinct shingles fall on, and how many
+    shingles and distinct ones it has.
+
+    What two texts share cancels out, so their sketches never differ in more bits than there
+    are distinct shingles that only one of them has.
+    """
+    odd = np.zeros(texts * ODD_NUMBERS, np.uint64)
+    at = text * ODD_NUMBERS + (shingle >> np.uint64(6)).astype(np.int64) % ODD_NUMBERS
+    np.bitwise_xor.at(odd, at, np.uint64(1) << (shingle & np.uint64(63)))
+    sizes = [np.bincount(text, x, texts).astype(np.int64) for x in (weight, np.ones(len(text)))]
+    return np.column_stack([odd.view(np.int64).reshape(texts, ODD_NUMBERS), *sizes])
+
+
+def most_apart(size, distinct, other_size, other_distinct, similarity: float):
+    """How many distinct shingles only one of two texts can have, if they are alike by ``similarity``.
+
+    With ``x`` shingles of its own among ``n``, each text bounds the likeness, which is at most the
+    mean of both (n - x) / (n + x). Numbers of distinct shingles tell how ``x`` differs between
+    the two. This holds if those differ by no more than the size of either text.
+    """
+    half = (distinct - other_distinct) / 2
+    a, b, both = size + half, other_size - half, (size + other_size) * similarity
+    rest = size * b + other_size * a - a * b * (1 + similarity)
+    return ((both * both + rest * (4 * (1 + similarity))) ** 0.5 - both) / (1 + similarity)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text: 128 bits that only equal weighted sets share, and its bucket in each band."""
+    """For each text: 128 bits that only equal weighted sets share, its bucket in each band, and its sketches."""
     for batch in batches:
         column, nodes, bands, sketches = batch.column(0), [], [], []
         for piece in words(column):
             texts = len(piece.text_starts) - 1
             hashes, text = shingles(piece)
-            registers = signatures(*weighted(hashes, text), texts) & np.uint64(0xFFFFFFFF)
+            own_shingles = weighted(hashes, text)
+            registers = signatures(*own_shingles, texts) & np.uint64(0xFFFFFFFF)
             keys = np.zeros((texts, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 keys = mix(keys * _STEP + registers[:, k::BAND_ROWS])
@@ -135,7 +166,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.cumsum(mix(hashes ^ _STEP), out=sums[1, 1:])
             edges = np.searchsorted(text, np.arange(texts + 1))
             bits = np.unpackbits((registers & np.uint64(3)).astype(np.uint8)[:, :, None], axis=2)[:, :, 6:]
-            bits = np.packbits(np.pad(bits.reshape(texts, -1), ((0, 0), (0, 256 - 2 * REGISTERS))), axis=1).view(np.int64)
+            bits = np.packbits(np.pad(bits.reshape(texts, -1), ((0, 0), (0, 64 * REGISTER_NUMBERS - 2 * REGISTERS))), axis=1).view(np.int64)
+            bits = np.hstack([bits, odd_sketches(*own_shingles, texts)])
             both = np.ascontiguousarray(np.diff(sums[:, edges], axis=1).T)
             empty = np.diff(edges) == 0
             for k in range(texts):
@@ -205,8 +237,8 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _may_be_alike(posts: DataFrame) -> DataFrame:
-    """Members of a bucket with each ``other`` one of another group whose sketch is close enough.
+def _may_be_alike(posts: DataFrame, similarity: float) -> DataFrame:
+    """Members of a bucket with each ``other`` one of another group whose sketches are close enough.
 
     The largest group stays dealt in parts, and all others visit every part. So the rows grow
     with the members outside the largest group, not with the square of its size.
@@ -227,11 +259,18 @@ def _may_be_alike(posts: DataFrame) -> DataFrame:
         F.col("component").alias("other_component"),
         F.col("sketch").alias("bits"),
     )
-    different = sum(F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(4))
+    numbers = [F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(REGISTER_NUMBERS + ODD_NUMBERS)]
+    different, apart = sum(numbers[:REGISTER_NUMBERS]), sum(numbers[REGISTER_NUMBERS:])
+    (size, other_size), (distinct, other_distinct) = (
+        [F.get(c, F.lit(len(numbers) + k)).cast("double") for c in ("sketch", "bits")] for k in range(2)
+    )
+    most = most_apart(size, distinct, other_size, other_distinct, similarity) + 0.001  # more than rounding takes
+    unsure = F.abs(distinct - other_distinct) > F.least(size, other_size)
     return (
         staying.join(visiting, ["bucket", "part"])
         .where((F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("member") < F.col("other"))))
         .where(different <= MOST_DIFFERENT_BITS)
+        .where(unsure | (apart <= most))
         .select("member", "component", "other", different.alias("different"))
     )
 
@@ -254,18 +293,19 @@ def near_duplicate_groups(
     id_type = documents.schema["id"].dataType.simpleString()
     rows = stored(documents.mapInArrow(_sketch, f"id {id_type}, version bigint, node binary, bands array<bigint>, sketch array<bigint>"))
 
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "version")).alias("source"),
-        F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch"),
+    nodes = stored(
+        rows.where("node is not null").groupBy("node").agg(
+            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "version")).alias("source"),
+            F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
+        )
     )
     posts = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = posts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     posts = stored(posts.join(shared, "bucket"))
     # Edited copies of a text are more like it than like each other, and it shares buckets with most.
     liked = posts.groupBy("node").agg((-F.sum("n")).alias("order"))
-    posts = posts.join(liked.join(nodes.select("node", "sketch"), "node"), "node")
-    posts = stored(posts.select("bucket", F.struct("order", "node").alias("member"), "sketch"))
+    posts = stored(posts.join(liked, "node").select("bucket", F.struct("order", "node").alias("member")))
     sources = nodes.join(posts.select("member.node").distinct(), "node", "left_semi").select(
         "node", F.col("source.id").alias("in_id"), F.col("source.version").alias("in_version")
     )
@@ -285,7 +325,7 @@ def near_duplicate_groups(
 
     def labelled(posts: DataFrame, groups: DataFrame) -> DataFrame:
         return posts.join(groups, F.col("member.node") == F.col("node"), "left").select(
-            "bucket", "member", "sketch", F.coalesce("component", "member.node").alias("component")
+            "bucket", "member", F.coalesce("component", "member.node").alias("component")
         )
 
     # First each text meets the first of all members of its buckets. That settles most copies.
@@ -301,7 +341,9 @@ def near_duplicate_groups(
         posts = stored(posts.join(several.where("a <> b").select("bucket"), "bucket"))
         if posts.isEmpty():
             break
-        close = _may_be_alike(posts)
+        # The hint keeps the sketches of all texts from being broadcast where their size is guessed too low.
+        sketches = nodes.select("node", "sketch").hint("merge")
+        close = _may_be_alike(posts.join(sketches, F.col("member.node") == F.col("node")), similarity)
         if closest_only:
             closest = F.min(F.struct("different", "member")).alias("closest")
             close = close.groupBy("other", "component").agg(closest).select("other", "closest.member")
