@@ -140,8 +140,8 @@ def test_odd_sketches_never_tell_alike_texts_apart():
         like = near_duplicates.likeness(a, b)
         x, y = (near_duplicates.odd_sketches(np.zeros(len(own), np.int64), *s, 1)[0] for s in (a, b))
         apart = int(np.bitwise_count((x[:-2] ^ y[:-2]).view(np.uint64)).sum())
-        if abs(x[-1] - y[-1]) <= min(x[-2], y[-2]):
-            assert apart <= near_duplicates.most_apart(*map(float, (*x[-2:], *y[-2:])), like) + 0.001
+        assert apart * like <= max(x[-2], y[-2]) * (1 - like) + 0.001
+        assert apart * (1 + like) <= (2 * (x[-2] + y[-2]) - x[-1] - y[-1]) * (1 - like) + 0.001
         seen += 0.8 <= like < 1
     assert seen > 300
 

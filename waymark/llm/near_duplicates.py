@@ -136,19 +136,6 @@ def odd_sketches(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
     return np.column_stack([odd.view(np.int64).reshape(texts, ODD_NUMBERS), *sizes])
 
 
-def most_apart(size, distinct, other_size, other_distinct, similarity: float):
-    """How many distinct shingles only one of two texts can have, if they are alike by ``similarity``.
-
-    With ``x`` shingles of its own among ``n``, each text bounds the likeness, which is at most the
-    mean of both (n - x) / (n + x). Numbers of distinct shingles tell how ``x`` differs between
-    the two. This holds if those differ by no more than the size of either text.
-    """
-    half = (distinct - other_distinct) / 2
-    a, b, both = size + half, other_size - half, (size + other_size) * similarity
-    rest = size * b + other_size * a - a * b * (1 + similarity)
-    return ((both * both + rest * (4 * (1 + similarity))) ** 0.5 - both) / (1 + similarity)
-
-
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text: 128 bits that only equal weighted sets share, its bucket in each band, and its sketches."""
     for batch in batches:
@@ -261,16 +248,18 @@ def _may_be_alike(posts: DataFrame, similarity: float) -> DataFrame:
     )
     numbers = [F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(REGISTER_NUMBERS + ODD_NUMBERS)]
     different, apart = sum(numbers[:REGISTER_NUMBERS]), sum(numbers[REGISTER_NUMBERS:])
-    (size, other_size), (distinct, other_distinct) = (
-        [F.get(c, F.lit(len(numbers) + k)).cast("double") for c in ("sketch", "bits")] for k in range(2)
+    # Alike texts have few distinct shingles that only one of them has: at most (1 - s) / s times the larger size,
+    # and (1 - s) / (1 + s) times both sizes, in which repeated shingles count almost twice.
+    size, distinct = ([F.get(c, F.lit(len(numbers) + k)) for c in ("sketch", "bits")] for k in range(2))
+    most = F.least(
+        F.greatest(*size) * ((1 - similarity) / similarity),
+        ((size[0] + size[1]) * 2 - distinct[0] - distinct[1]) * ((1 - similarity) / (1 + similarity)),
     )
-    most = most_apart(size, distinct, other_size, other_distinct, similarity) + 0.001  # more than rounding takes
-    unsure = F.abs(distinct - other_distinct) > F.least(size, other_size)
     return (
         staying.join(visiting, ["bucket", "part"])
         .where((F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("member") < F.col("other"))))
         .where(different <= MOST_DIFFERENT_BITS)
-        .where(unsure | (apart <= most))
+        .where(apart <= most + 0.001)  # more than rounding takes
         .select("member", "component", "other", different.alias("different"))
     )
 
