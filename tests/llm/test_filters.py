@@ -127,6 +127,31 @@ def test_texts_that_are_nearly_near_copies_are_not_all_compared(spark, monkeypat
     assert sum(compared) < 5 * len(versions)
 
 
+def test_texts_that_repeat_the_same_two_words_are_not_all_compared(spark, monkeypatch):
+    """Made-up texts, about 0.7 like each other for these words alone; every tenth has a near copy."""
+    luck = random.Random(4)
+    texts = []
+    for k in range(200):
+        text = ["deep", "blue"] * 160 + [f"w{luck.randrange(9000)}" for _ in range(13)] * 5
+        texts += [text, [*text, "end"]] if k % 10 == 0 else [text]
+    documents = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(texts)], "doc_id bigint, text string")
+    compared, compare = [], near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda pairs, texts: compared.append(pairs.count()) or compare(pairs, texts))
+    groups = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    assert groups == {k: k - 1 if k % 11 == 1 else k for k in range(len(texts))}
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_capped_weights_bound_what_texts_do_not_share():
+    luck = np.random.default_rng(6)
+    text = np.repeat([0, 2, 3], [40, 1, 9])
+    weight = luck.choice([1, 1, 2, 5, 300], len(text))
+    for k, (cap, capped) in enumerate(near_duplicates.capped_weights(text, weight, 5).tolist()):
+        own = np.sort(weight[text == k])
+        assert capped == np.minimum(own, cap).sum()
+        assert all(own[: len(own) - shared].sum() >= capped - cap * shared for shared in range(len(own) + 1))
+
+
 def test_odd_sketches_never_tell_alike_texts_apart():
     """Random weighted sets, also with many repeats."""
     luck = np.random.default_rng(5)

@@ -16,8 +16,9 @@ then is done, so copies by the thousand cost about one comparison each. In the o
 text meets all members of other groups, those that are settled among themselves included, as
 a text may be like only one of them. Odd sketches of their shingles and bits of the
 signatures tell first which pairs can be alike, so many texts that are nearly near copies of
-each other cost few comparisons. Texts meet the closest member of each other group before the rest, which joins most
-groups. Large buckets are dealt in parts, so that none is gathered in one task.
+each other, or repeat the same few words, cost few comparisons. Texts meet the closest member
+of each other group before the rest, which joins most groups. Large buckets are dealt in parts,
+so that none is gathered in one task.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ PART_MEMBERS = 500
 #: Two bits of each register are kept to estimate likeness with before texts are compared. Texts
 #: of similarity 0.8 differ in 24 of them, give or take 5.6, and in more than this less than once in a million pairs.
 MOST_DIFFERENT_BITS = 55
-#: So many 64-bit numbers hold these bits, and so many the odd sketch that follows them.
-REGISTER_NUMBERS, ODD_NUMBERS = 4, 16
+#: So many 64-bit numbers hold these bits, and so many the odd sketch. Between them are two of ``capped_weights``.
+REGISTER_NUMBERS, ODD_NUMBERS = 4, 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -123,7 +124,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
 
 
 def odd_sketches(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-    """For each text, which of 1024 bits an odd number of its distinct shingles fall on, and how many
+    """For each text, which of 2048 bits an odd number of its distinct shingles fall on, and how many
     shingles and distinct ones it has.
 
     What two texts share cancels out, so their sketches never differ in more bits than there
@@ -136,6 +137,18 @@ def odd_sketches(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
     return np.column_stack([odd.view(np.int64).reshape(texts, ODD_NUMBERS), *sizes])
 
 
+def capped_weights(text: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, a weight that a quarter of its distinct shingles reach, and its size if none weighed more.
+
+    If it shares at most k shingles with another text, all others weigh at least that size less k times that weight.
+    """
+    counts = np.bincount(text, minlength=texts)
+    # One more at the end stands in for texts without shingles.
+    ordered = np.append(np.sort((text << 32) | weight) & 0xFFFFFFFF, 0)
+    cap = ordered[np.cumsum(counts) - counts + np.maximum(counts - 1, 0) * 3 // 4]
+    return np.column_stack([cap, np.bincount(text, np.minimum(weight, cap[text]), texts).astype(np.int64)])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text: 128 bits that only equal weighted sets share, its bucket in each band, and its sketches."""
     for batch in batches:
@@ -154,7 +167,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.searchsorted(text, np.arange(texts + 1))
             bits = np.unpackbits((registers & np.uint64(3)).astype(np.uint8)[:, :, None], axis=2)[:, :, 6:]
             bits = np.packbits(np.pad(bits.reshape(texts, -1), ((0, 0), (0, 64 * REGISTER_NUMBERS - 2 * REGISTERS))), axis=1).view(np.int64)
-            bits = np.hstack([bits, odd_sketches(*own_shingles, texts)])
+            bits = np.hstack([bits, capped_weights(own_shingles[0], own_shingles[2], texts), odd_sketches(*own_shingles, texts)])
             both = np.ascontiguousarray(np.diff(sums[:, edges], axis=1).T)
             empty = np.diff(edges) == 0
             for k in range(texts):
@@ -224,10 +237,28 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _bits_apart(one: str, other: str, numbers: range) -> F.Column:
+    return sum(F.bit_count(F.get(one, F.lit(k)).bitwiseXOR(F.get(other, F.lit(k)))) for k in numbers)
+
+
+def _can_be_alike(one: str, other: str, similarity: float) -> F.Column:
+    """Whether two sketches leave it open that their texts are alike."""
+    odd = REGISTER_NUMBERS + 2
+    cap, capped, size, distinct = (
+        [F.get(c, F.lit(k)) for c in (one, other)] for k in (REGISTER_NUMBERS, REGISTER_NUMBERS + 1, odd + ODD_NUMBERS, odd + ODD_NUMBERS + 1)
+    )
+    # What only one of two alike texts has is a part of each; both parts add up to this at most.
+    most = 2 * (1 - similarity) / (1 + similarity)
+    least_shared = (capped[0] / size[0] + capped[1] / size[1] - most) / (cap[0] / size[0] + cap[1] / size[1])
+    return (_bits_apart(one, other, range(REGISTER_NUMBERS)) <= MOST_DIFFERENT_BITS) & (
+        _bits_apart(one, other, range(odd, odd + ODD_NUMBERS)) <= distinct[0] + distinct[1] - 2 * least_shared + 0.001  # more than rounding takes
+    )
+
+
 def _may_be_alike(posts: DataFrame, similarity: float) -> DataFrame:
-    """Members of a bucket with each ``other`` one of another group whose sketches are close enough.
+    """Pairs of texts in one bucket but different groups whose sketches are close enough, each pair once.
 
-    The largest group stays dealt in parts, and all others visit every part. So the rows grow
+    The largest group stays dealt in parts, and all others visit every part. So the work grows
     with the members outside the largest group, not with the square of its size.
     """
     sizes = posts.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -237,30 +268,24 @@ def _may_be_alike(posts: DataFrame, similarity: float) -> DataFrame:
     )
     posts = posts.join(buckets, "bucket").withColumn("in_largest", F.col("component") == F.col("largest"))
     staying = posts.select(
-        "bucket", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"), "member", "component", "sketch", "in_largest"
+        "bucket", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part"), "member", "component", "sketch", "bands", "in_largest"
     )
     visiting = posts.where("not in_largest").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("member").alias("other"),
         F.col("component").alias("other_component"),
-        F.col("sketch").alias("bits"),
-    )
-    numbers = [F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("bits", F.lit(k)))) for k in range(REGISTER_NUMBERS + ODD_NUMBERS)]
-    different, apart = sum(numbers[:REGISTER_NUMBERS]), sum(numbers[REGISTER_NUMBERS:])
-    # Alike texts have few distinct shingles that only one of them has: at most (1 - s) / s times the larger size,
-    # and (1 - s) / (1 + s) times both sizes, in which repeated shingles count almost twice.
-    size, distinct = ([F.get(c, F.lit(len(numbers) + k)) for c in ("sketch", "bits")] for k in range(2))
-    most = F.least(
-        F.greatest(*size) * ((1 - similarity) / similarity),
-        ((size[0] + size[1]) * 2 - distinct[0] - distinct[1]) * ((1 - similarity) / (1 + similarity)),
+        F.col("sketch").alias("other_sketch"),
+        F.col("bands").alias("other_bands"),
     )
+    before = F.array_position("bands", F.col("bucket")).cast("int") - 1
+    met_before = F.arrays_overlap(F.slice("bands", F.lit(1), before), F.slice("other_bands", F.lit(1), before))
     return (
         staying.join(visiting, ["bucket", "part"])
         .where((F.col("component") != F.col("other_component")) & (F.col("in_largest") | (F.col("member") < F.col("other"))))
-        .where(different <= MOST_DIFFERENT_BITS)
-        .where(apart <= most + 0.001)  # more than rounding takes
-        .select("member", "component", "other", different.alias("different"))
+        .where(_can_be_alike("sketch", "other_sketch", similarity))
+        .where(~met_before)
+        .select("member", "component", "other", _bits_apart("sketch", "other_sketch", range(REGISTER_NUMBERS)).alias("different"))
     )
 
 
@@ -331,7 +356,7 @@ def near_duplicate_groups(
         if posts.isEmpty():
             break
         # The hint keeps the sketches of all texts from being broadcast where their size is guessed too low.
-        sketches = nodes.select("node", "sketch").hint("merge")
+        sketches = nodes.select("node", "bands", "sketch").hint("merge")
         close = _may_be_alike(posts.join(sketches, F.col("member.node") == F.col("node")), similarity)
         if closest_only:
             closest = F.min(F.struct("different", "member")).alias("closest")
