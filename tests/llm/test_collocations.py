@@ -4,8 +4,10 @@ import collections
 import os
 import random
 import re
+import types
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from waymark.llm import collocations
@@ -68,3 +70,32 @@ def test_summaries_keep_every_frequent_item():
         assert set(np.flatnonzero(counts >= least)) <= set(summary.frequent().tolist())
         assert summary.lowered < least
         assert counters == 3 or len(summary.items) <= counters
+
+
+ALL_PASS = b"\xff" * (1 << collocations.FILTER_BITS - 3)
+
+
+def test_more_parts_of_a_table_pass_on_no_more_counts(spark):
+    """Every part holds the same phrases, but only a few tasks for each core add them up."""
+    context = spark.sparkContext
+    parts = 5 * collocations.TASKS_PER_CORE * context.defaultParallelism
+    texts = spark.range(0, 3 * parts, 1, parts).selectExpr("'to be or not\n' as text", "'en' as lang")
+    counts = collocations.partial_counts(texts, context.broadcast(ALL_PASS), 39 * parts).where("phrase = 'to be'").collect()
+    assert sum(row.n for row in counts) == 3 * parts
+    assert len(counts) <= collocations.TASKS_PER_CORE * context.defaultParallelism
+
+
+@pytest.mark.parametrize("most", [5, 1 << 20])
+def test_counts_stay_exact_when_rare_phrases_are_passed_on_early(most):
+    luck = random.Random(3)
+    rows = [(" ".join(luck.choice("abcdefgh") for _ in range(9)) + "\n", luck.choice(["en", "de"])) for _ in range(60)]
+    batches = [pa.RecordBatch.from_pydict({"text": [r[0] for r in part], "lang": [r[1] for r in part]}) for part in (rows[:20], rows[20:21], rows[21:])]
+    got, expected = collections.Counter(), collections.Counter()
+    for batch in collocations._counted(iter(batches), types.SimpleNamespace(value=ALL_PASS), most):
+        for row in batch.to_pylist():
+            got[row["lang"], row["phrase"]] += row["n"]
+    for text, lang in rows:
+        own = text.split()
+        expected[lang, None] += len(own)
+        expected.update((lang, " ".join(own[n : n + k])) for k in range(1, 6) for n in range(len(own) - k + 1))
+    assert got == expected

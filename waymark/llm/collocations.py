@@ -11,7 +11,9 @@ number of n-grams dealt to it divided by the least frequency, so no frequent n-g
 a few bits of its hash; if two share them, both stay.
 
 What remains marks bits in a filter of fixed size. The second pass counts exactly the n-grams
-that pass it, by their text, and drops those that are too rare after all.
+that pass it, by their text, and drops those that are too rare after all. Nearly every task meets
+nearly every frequent phrase and passes on a count of its own. So the second pass has a few tasks
+for each core, however many parts the table is read in, and each adds up all that it reads.
 
 A-Z count as a-z. Texts end, and phrases with them, at ``. , ; : ! ?`` and line ends; words are
 what lies between blanks and tabs. A null text is empty, a null language ``und``; repeated rows
@@ -21,9 +23,10 @@ count as often as they occur.
 from __future__ import annotations
 
 import functools
+import hashlib
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +49,11 @@ COUNTERS, MOST_PARTS = 1 << 17, 1 << 12
 #: The filter has 2 to this power bits, 16 MB. If it fills up, more rare n-grams are counted for nothing.
 FILTER_BITS = 27
 #: Texts are worked on in pieces of about so many bytes, and the numbers merged at once.
-PIECE_BYTES, MERGED = 2 << 20, 1 << 20
-#: A task adds up the counts of about so many phrases before it passes them on.
-ADDED_UP = 1 << 18
+PIECE_BYTES, MERGED = 1 << 20, 1 << 20
+#: A task adds up the counts of about so many phrases; if it meets more, it passes on the rarer half.
+ADDED_UP = 1 << 20
+#: So many tasks for each core count phrases, or more if they had to read over so many bytes of text each.
+TASKS_PER_CORE, TASK_BYTES = 2, 1 << 30
 #: Up to so many languages, their word counts are sent to every task.
 FEW_LANGUAGES = 10_000
 
@@ -80,7 +85,8 @@ def _ngrams(data: np.ndarray, starts_of_texts: np.ndarray, codes: np.ndarray, na
     text = np.searchsorted(starts_of_texts, starts, "right") - 1
     # Texts end with a line end, so no word spans two of them.
     stretch = np.cumsum(_END[data], dtype=np.int32)[starts] if len(starts) else starts
-    seeds = np.array([zlib.crc32(str(x).encode()) for x in names] or [0], np.uint64) * _STEP
+    seeds = [int.from_bytes(hashlib.blake2b(str(x).encode(), digest_size=8).digest(), "little") for x in names]
+    seeds = np.array(seeds or [0], np.uint64)
     language = codes[text]
     words, grams = _hashes(data, starts, ends), []
     first, combined = np.arange(len(starts)), seeds[language] if len(starts) else np.zeros(0, np.uint64)
@@ -170,24 +176,48 @@ def _survivors(key: tuple, batches: Iterator[pa.RecordBatch], part_bits: int, co
     yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "marks": [zlib.compress(np.packbits(marks).tobytes(), 1)]})
 
 
-def _count_rows(counts: dict[str, Counter]) -> pa.RecordBatch:
-    rows = [(lang, phrase, n) for lang, own in counts.items() for phrase, n in own.items()]
-    columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+def _count_rows(languages: list, phrases: list, counts: list) -> pa.RecordBatch:
+    columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())]
     return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
+class Tally:
+    """Counts of phrases, in order of the hashes that tell them apart."""
+
+    def __init__(self):
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.languages, self.phrases = np.zeros(0, object), np.zeros(0, object)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, spelled: Callable[[np.ndarray], tuple[list, list]]) -> None:
+        """Add counts of different keys in order; ``spelled`` gives languages and phrases of those not met before."""
+        at = np.searchsorted(self.keys, keys)
+        met = at < len(self.keys)
+        met[met] = self.keys[at[met]] == keys[met]
+        self.counts[at[met]] += counts[met]
+        new = np.flatnonzero(~met)
+        languages, phrases = spelled(new)
+        self.keys, self.counts = np.insert(self.keys, at[new], keys[new]), np.insert(self.counts, at[new], counts[new])
+        self.languages = np.insert(self.languages, at[new], np.array(languages, object))
+        self.phrases = np.insert(self.phrases, at[new], np.array(phrases, object))
+
+    def take(self, which: np.ndarray) -> pa.RecordBatch:
+        """Remove some phrases and return them as rows."""
+        rows = _count_rows(self.languages[which].tolist(), self.phrases[which].tolist(), self.counts[which].tolist())
+        self.keys, self.counts, self.languages, self.phrases = (x[~which] for x in (self.keys, self.counts, self.languages, self.phrases))
+        return rows
+
+
+def _counted(batches: Iterator[pa.RecordBatch], marks, most: int) -> Iterator[pa.RecordBatch]:
     """Count the n-grams that pass the filter and, with no phrase, all words."""
     passing = np.frombuffer(marks.value, np.uint8)
-    counts: dict[str, Counter] = defaultdict(Counter)
+    words, tally = Counter(), Tally()
     for piece in (piece for batch in batches for piece in _texts(batch)):
         starts, ends, language, grams = _ngrams(*piece)
         text, names = piece[0].tobytes(), piece[3]
         for name, n in zip(names, np.bincount(language, minlength=len(names)).tolist()):
-            if n:
-                counts[name][None] += n
-        before = None
-        for n, (first, keys) in enumerate(grams, 1):
+            words[name] += n
+        before, found = None, []
+        for first, keys in grams:
             if before is not None:  # both shorter n-grams inside a frequent one are frequent
                 likely = before[first] & before[first + 1]
                 first, keys = first[likely], keys[likely]
@@ -196,13 +226,27 @@ def _counted(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatc
             first, keys = first[passed], keys[passed]
             before = np.zeros(len(starts) + 1, bool)
             before[first] = True
-            _, example, times = np.unique(keys, return_index=True, return_counts=True)
-            for at, count in zip(first[example].tolist(), times.tolist()):
-                counts[names[language[at]]][b" ".join(text[starts[at] : ends[at + n - 1]].lower().split())] += count
-        if sum(map(len, counts.values())) > ADDED_UP:
-            yield _count_rows(counts)
-            counts.clear()
-    yield _count_rows(counts)
+            found.append((first, first + len(found), keys))
+        first, last, keys = map(np.concatenate, zip(*found))
+        keys, example, times = np.unique(keys, return_index=True, return_counts=True)
+
+        def spelled(new: np.ndarray) -> tuple[list, list]:
+            at = example[new]
+            spans = zip(starts[first[at]].tolist(), ends[last[at]].tolist())
+            return [names[x] for x in language[first[at]].tolist()], [b" ".join(text[x:y].lower().split()) for x, y in spans]
+
+        tally.add(keys, times, spelled)
+        if len(tally.keys) > most:
+            yield tally.take(tally.counts <= np.median(tally.counts))
+    yield tally.take(np.ones(len(tally.keys), bool))
+    words = +words  # without languages that have none
+    yield _count_rows(list(words), [None] * len(words), list(words.values()))
+
+
+def partial_counts(texts: DataFrame, marks, size: int) -> DataFrame:
+    """What each task counts of the phrases that ``marks`` lets pass, in texts of ``size`` bytes."""
+    tasks = max(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return texts.coalesce(tasks).mapInArrow(functools.partial(_counted, marks=marks, most=ADDED_UP), "lang string, phrase string, n bigint")
 
 
 def frequent_phrases(
@@ -218,8 +262,8 @@ def frequent_phrases(
         F.concat(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")), F.lit("\n")).alias("text"),
         F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
     )
-    # There are at most half as many words as bytes.
-    most = (documents.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0) / 2 * MOST_WORDS
+    size = documents.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
+    most = size / 2 * MOST_WORDS  # there are at most half as many words as bytes
     part_bits = 0
     while (1 << part_bits) < min(most / min_count / COUNTERS, MOST_PARTS):
         part_bits += 1
@@ -234,8 +278,7 @@ def frequent_phrases(
     for row in marked.collect():  # never more than the filter holds
         marks[row.part] = np.frombuffer(zlib.decompress(row.marks), np.uint8)
     marks = spark.sparkContext.broadcast(marks.tobytes())
-    counts = texts.mapInArrow(functools.partial(_counted, marks=marks), "lang string, phrase string, n bigint")
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = partial_counts(texts, marks, size).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return stored(counts.where(f"phrase is null or n >= {int(min_count)}"))
 
 
